@@ -1,0 +1 @@
+SELECT max(data_ref) AS max_data_ref, max(CASE WHEN regexp_full_match(UsageDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') THEN try_strptime(UsageDate, '%Y-%m-%dT%H:%M') END) AS max_usage_date FROM bronze_store

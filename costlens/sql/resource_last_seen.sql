@@ -1,0 +1 @@
+SELECT Id, max(UsageDate) AS last_usage, count(*) AS n_rows FROM cost_fact GROUP BY Id
