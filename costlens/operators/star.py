@@ -33,12 +33,16 @@ def latest_per_resource(gold: DataFrame) -> DataFrame:
     """Exactly one newest row per resource name.
 
     Newest by poll time (NULL last), then cost (NULL last), then subscription,
-    group, provider and currency ascending (NULL first).
+    group, provider and currency ascending (NULL first); rows still tied (two
+    ids parsing to the same parts) prefer the larger change, then the later
+    ingest date, so the choice never depends on task order.
     """
     order = [
         F.col("UsageDate").desc_nulls_last(),
         F.col("PreTaxCost").desc_nulls_last(),
         *[F.col(c).asc_nulls_first() for c in ["SubscriptionId", "ResourceGroup", "Provider", "Currency"]],
+        F.col("Pct_Change").desc_nulls_last(),
+        F.col("data_ref").desc_nulls_last(),
     ]
     return first_per_key(gold, ["ResourceName"], order)
 
