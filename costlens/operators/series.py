@@ -36,8 +36,15 @@ def latest_partition(df: DataFrame, column: str = "data_ref") -> DataFrame:
 
 
 def one_per_message(bronze: DataFrame) -> DataFrame:
-    """Each distinct message once, with the greatest ingest date it was stored under."""
-    return bronze.groupBy(*schemas.MESSAGE_COLUMNS).agg(F.max("data_ref").alias("data_ref"))
+    """Each distinct message once, with the greatest ingest date it was stored under.
+
+    The date is compared as a date (a fixed-width value, so the aggregate is
+    hash-based) and returned as ``yyyy-MM-dd`` text like the stored column.
+    """
+    latest = F.max(F.col("data_ref").try_cast("date"))
+    return bronze.groupBy(*schemas.MESSAGE_COLUMNS).agg(
+        F.date_format(latest, "yyyy-MM-dd").alias("data_ref")
+    )
 
 
 def cast_types(df: DataFrame) -> DataFrame:
@@ -131,39 +138,36 @@ def pct_change(
     The series runs across day boundaries, so a daily reset shows as a fall.
     The previous row is found in two levels so that no task has to sort a whole
     hot series: identical rows are first collapsed into one row with a copy
-    count, the previous row is looked up within each (key, day) bucket, and
-    the first row of a bucket takes the last cost of the key's previous bucket
-    from a one-row-per-bucket summary. Copies after the first have their twin
-    as the previous row.
+    count (a map-side partial aggregate), then one window pass over each
+    (key, day) bucket yields every row's in-bucket predecessor and the
+    bucket's last cost. The first row of a bucket takes the last cost of the
+    key's previous bucket through a second window over the first rows alone,
+    one row per bucket. Copies after the first have their twin as the
+    previous row.
     """
     columns = df.columns
     order = series_order(tie_break)
-    bucket_cols = [*key, "__day"]
 
     counted = (
         df.groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("__copies"))
         .withColumn("__day", F.to_date("UsageDate"))
     )
-    in_bucket = Window.partitionBy(*bucket_cols).orderBy(*order)
+    in_bucket = Window.partitionBy(*key, "__day").orderBy(*order)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stepped = counted.withColumns(
         {
             "__prev": F.lag("PreTaxCost").over(in_bucket),
             "__first": F.row_number().over(in_bucket) == 1,
+            "__bucket_last": F.last("PreTaxCost").over(whole_bucket),
         }
     )
-    last_of_bucket = counted.groupBy(*bucket_cols).agg(
-        F.max(F.struct(*[F.col(c) for c in ["UsageDate", "PreTaxCost", *tie_break]])).alias("__last")
-    )
-    carried = last_of_bucket.select(
-        *bucket_cols,
-        F.lag(F.col("__last.PreTaxCost"))
-        .over(Window.partitionBy(*key).orderBy(F.col("__day").asc_nulls_first()))
-        .alias("__carry"),
+    across_buckets = Window.partitionBy(*key).orderBy(F.col("__day").asc_nulls_first())
+    firsts = stepped.where(F.col("__first")).withColumn(
+        "__prev", F.lag("__bucket_last").over(across_buckets)
     )
-    linked = join_null_safe(stepped, carried, bucket_cols, "left")
-    previous = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
-    first_change = C.pct_change_expr("PreTaxCost", previous)
+    linked = firsts.unionByName(stepped.where(~F.col("__first")))
+    first_change = C.pct_change_expr("PreTaxCost", "__prev")
     twin_change = C.pct_change_expr("PreTaxCost", "PreTaxCost")
     return (
         linked.withColumn("__first_change", first_change)
