@@ -20,7 +20,7 @@ from costlens.operators import checks, ingest, reports, series, star, usage
 from costlens.operators import forecast as fc
 from costlens.operators.keys import first_per_key, join_null_safe
 from costlens.plans import config, stages
-from costlens.session import use_utc
+from costlens.session import cut_lineage, use_utc
 from costlens.sources import api, archive, files, messages
 from costlens.sources.tables import read_table
 
@@ -252,13 +252,13 @@ def surrogate_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resource_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dimension row per resource name from gold."""
-    return star.resource_dimension(enrich_gold(spark, data_dir))
+    """One dimension row per resource name from gold (materialised once when a checkpoint folder is set)."""
+    return star.resource_dimension(cut_lineage(enrich_gold(spark, data_dir)))
 
 
 def cost_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cost fact per gold row."""
-    return star.cost_fact(enrich_gold(spark, data_dir))
+    """One cost fact per gold row (gold materialised once when a checkpoint folder is set)."""
+    return star.cost_fact(cut_lineage(enrich_gold(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- reports
