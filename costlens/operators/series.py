@@ -84,10 +84,21 @@ def typed_observations(rows: DataFrame) -> DataFrame:
     )
 
 
+def activity(obs: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
+    """One row per key: its last poll time and whether it is active.
+
+    A key is active when it has a row at the greatest poll time overall, which
+    is exactly when its own last poll equals that time; so one partial
+    aggregate serves activity, closing rows and status alike.
+    """
+    last = obs.groupBy(*key).agg(F.max("UsageDate").alias("__last"))
+    latest = last.select(F.max("__last")).scalar()
+    return last.withColumn("__active", F.coalesce(F.col("__last") == latest, F.lit(False)))
+
+
 def active_resources(obs: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
     """Distinct keys with a row at the greatest poll time of ``obs``."""
-    latest = obs.select(F.max("UsageDate")).scalar()
-    return obs.where(F.col("UsageDate") == latest).select(*key).distinct()
+    return activity(obs, key).where(F.col("__active")).select(*key)
 
 
 def last_observation(obs: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
@@ -95,9 +106,14 @@ def last_observation(obs: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
     return rows_at_key_max(obs, key, "UsageDate")
 
 
-def obsolete_resources(obs: DataFrame, active: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
-    """Last rows of the keys that are not active."""
-    return join_null_safe(last_observation(obs, key), active, key, "left_anti")
+def obsolete_resources(obs: DataFrame, summary: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
+    """Last rows of the keys that are not active (``summary`` from :func:`activity`)."""
+    closed = summary.where(~F.col("__active"))
+    cond = None
+    for k in key:
+        term = obs[k].eqNullSafe(closed[k])
+        cond = term if cond is None else cond & term
+    return obs.join(closed, cond & (obs["UsageDate"] == closed["__last"]), "left_semi")
 
 
 def tombstones(obsolete: DataFrame) -> DataFrame:
@@ -111,15 +127,15 @@ def tombstones(obsolete: DataFrame) -> DataFrame:
     )
 
 
-def with_tombstones(obs: DataFrame, active: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
+def with_tombstones(obs: DataFrame, summary: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
     """Observations plus the closing rows of inactive keys; duplicates kept."""
-    return obs.unionByName(tombstones(obsolete_resources(obs, active, key)))
+    return obs.unionByName(tombstones(obsolete_resources(obs, summary, key)))
 
 
-def resource_status(df: DataFrame, active: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
+def resource_status(df: DataFrame, summary: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
     """``Ativo`` on every row of an active key, otherwise ``Inativo``."""
-    flagged = active.withColumn("__active", F.lit(True))
-    return join_null_safe(df, flagged, key, "left").withColumn(
+    flags = summary.select(*key, "__active")
+    return join_null_safe(df, flags, key, "left").withColumn(
         "StatusRecourse",
         F.when(F.col("__active"), F.lit(schemas.ACTIVE)).otherwise(F.lit(schemas.INACTIVE)),
     ).drop("__active")

@@ -128,8 +128,10 @@ def active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active or inactive status of every resource name."""
     obs = _observations(spark, data_dir)
-    names = obs.select("ResourceName").where(F.col("ResourceName").isNotNull()).distinct()
-    return series.resource_status(names, series.active_resources(obs)).select("ResourceName", "StatusRecourse")
+    return series.activity(obs).where(F.col("ResourceName").isNotNull()).select(
+        "ResourceName",
+        F.when(F.col("__active"), F.lit(schemas.ACTIVE)).otherwise(F.lit(schemas.INACTIVE)).alias("StatusRecourse"),
+    )
 
 
 def last_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,7 @@ def last_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def tombstone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-cost closing rows of the names that stopped reporting."""
     obs = _observations(spark, data_dir)
-    closing = series.tombstones(series.obsolete_resources(obs, series.active_resources(obs)))
+    closing = series.tombstones(series.obsolete_resources(obs, series.activity(obs)))
     return closing.select(
         "ResourceName", "SubscriptionId", "ResourceGroup", "Provider", "PreTaxCost", "Currency", "UsageDate", "data_ref"
     )

@@ -44,9 +44,9 @@ def silver(bronze_rows: DataFrame, scope: str = "latest", key: Sequence[str] = N
         raise ValueError(f"unknown scope {scope!r}")
     key = list(key)
     obs = series.typed_observations(rows)
-    active = series.active_resources(obs, key)
-    closed = series.with_tombstones(obs, active, key)
-    labelled = series.resource_status(closed, active, key)
+    summary = series.activity(obs, key)
+    closed = series.with_tombstones(obs, summary, key)
+    labelled = series.resource_status(closed, summary, key)
     tie_break = [c for c in series.SILVER_TIE_BREAK + ["ResourceName"] if c not in key]
     return schemas.conform(series.pct_change(labelled, key, tie_break), "silver")
 
