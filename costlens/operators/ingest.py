@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions import columns as C
+from costlens.operators.keys import join_null_safe
 
 
 def stamp_ingest_date(df: DataFrame, on: str | dt.date | None = None) -> DataFrame:
@@ -29,12 +30,14 @@ def new_bronze_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct batch rows that bronze does not hold yet; a rerun of the batch yields nothing.
 
     Only stored rows with an ingest date present in the batch can match, so the
-    comparison reads those partitions alone (one date per hourly batch).
+    comparison reads those partitions alone (one date per hourly batch). Both
+    sides are deduplicated first, map-side, so a message stored many times is
+    shuffled once rather than once per copy.
     """
-    rows = batch.select(*schemas.BRONZE_COLUMNS)
+    rows = batch.select(*schemas.BRONZE_COLUMNS).distinct()
     dates = rows.select("data_ref").distinct()
-    candidates = stored.select(*schemas.BRONZE_COLUMNS).join(dates, "data_ref", "left_semi")
-    return rows.subtract(candidates.select(*schemas.BRONZE_COLUMNS))
+    candidates = stored.select(*schemas.BRONZE_COLUMNS).join(dates, "data_ref", "left_semi").distinct()
+    return join_null_safe(rows, candidates, schemas.BRONZE_COLUMNS, "left_anti")
 
 
 def merge_bronze(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from costlens.session import build_session
+from costlens.session import build_session, checkpoint_dir
 
 
 def data_root() -> str:
@@ -28,8 +28,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests own this session, so they name its checkpoint folder.
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if checkpoint_dir(session) is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
