@@ -9,7 +9,7 @@ resource's own last poll of the day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions import columns as C
@@ -130,3 +130,36 @@ def orphan_fact_ids(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.max("UsageDate").alias("last_usage")
     )
     return per_id.join(dim.select("Id"), "Id", "left_anti").select("Id", "n_rows", "last_usage")
+
+
+def subscription_daily_cost(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Closing cost per subscription and day, for chargeback.
+
+    Each resource's last snapshot of the day counts under the subscription of
+    its dimension row (NULL when it has none).
+    """
+    chosen = last_per_day(fact).where(F.col("usage_day").isNotNull())
+    return (
+        chosen.join(dim.select("Id", "SubscriptionId"), "Id", "left")
+        .groupBy("SubscriptionId", "usage_day")
+        .agg(F.sum("PreTaxCost").alias("total_cost"), F.count_distinct("Id").alias("n_resources"))
+    )
+
+
+def cost_spike_alerts(fact: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Days on which a resource's closing cost reached ``factor`` times its previous reported day.
+
+    The series has one row per resource and day, so its window stays small
+    however many snapshots a resource has.
+    """
+    daily = last_per_day(fact).where(F.col("usage_day").isNotNull())
+    w = Window.partitionBy("Id").orderBy("usage_day")
+    stepped = daily.select(
+        "Id",
+        "usage_day",
+        "PreTaxCost",
+        F.lag("usage_day").over(w).alias("previous_day"),
+        F.lag("PreTaxCost").over(w).alias("previous_cost"),
+    )
+    ratio = F.when(F.col("previous_cost") > 0, F.col("PreTaxCost") / F.col("previous_cost"))
+    return stepped.withColumn("ratio", ratio).where(F.col("ratio") >= factor)

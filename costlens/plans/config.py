@@ -43,3 +43,12 @@ def clock(spark: SparkSession) -> str:
 
 def landing_folder(spark: SparkSession) -> str:
     return spark.conf.get(LANDING_FOLDER_KEY, DEFAULT_LANDING_FOLDER)
+
+
+# Day-over-day growth of a resource's closing cost that raises an alert.
+SPIKE_FACTOR_KEY = "costlens.alerts.spikeFactor"
+DEFAULT_SPIKE_FACTOR = "2.0"
+
+
+def spike_factor(spark: SparkSession) -> float:
+    return float(spark.conf.get(SPIKE_FACTOR_KEY, DEFAULT_SPIKE_FACTOR))

@@ -338,6 +338,16 @@ def resource_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.last_seen(_fact(spark, data_dir), "Id")
 
 
+def subscription_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing cost per subscription and day."""
+    return reports.subscription_daily_cost(_dim(spark, data_dir), _fact(spark, data_dir))
+
+
+def cost_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resource days whose closing cost jumped against the previous reported day."""
+    return reports.cost_spike_alerts(_fact(spark, data_dir), config.spike_factor(spark))
+
+
 def orphan_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact ids without a dimension row."""
     return reports.orphan_fact_ids(_fact(spark, data_dir), _dim(spark, data_dir))
