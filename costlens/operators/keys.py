@@ -17,15 +17,6 @@ from pyspark.sql import functions as F
 from costlens.session import cut_lineage
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """Join condition equating ``columns`` of both sides with NULL equal to NULL."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -33,9 +24,7 @@ def join_null_safe(
 
     Right-side key columns are renamed first so the result has one column per name.
     """
-    renamed = right
-    for c in columns:
-        renamed = renamed.withColumnRenamed(c, f"__r_{c}")
+    renamed = right.withColumnsRenamed({c: f"__r_{c}" for c in columns})
     cond = None
     for c in columns:
         term = left[c].eqNullSafe(renamed[f"__r_{c}"])
@@ -78,18 +67,21 @@ def dense_ordinal(
     """Number the rows of ``df`` 1..N without gaps in ``order``.
 
     A window without a partition would sort every row in one task. Instead the
-    rows are range-partitioned on the order, numbered within each range, and
-    shifted by the row count of all earlier ranges; the offset table has one
-    row per range, so its size is bounded by the partition count. ``order``
-    must be total for the numbering to be deterministic.
+    rows are range-partitioned on the order and sorted within each range;
+    ``monotonically_increasing_id`` then holds (range, position) with no further
+    shuffle, and each row is shifted by the row count of all earlier ranges.
+    The offset table has one row per range, so its size is bounded by the
+    partition count. ``order`` must be total for the numbering to be
+    deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mono"))
     )
+    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         "__part",
@@ -100,8 +92,9 @@ def dense_ordinal(
             - F.col("__size")
         ).alias("__offset"),
     )
+    position = F.col("__mono") - F.shiftleft(F.col("__part").cast("long"), 33) + 1
     return (
-        local.join(F.broadcast(offsets), "__part")
-        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
-        .drop("__part", "__local", "__offset")
+        ranged.join(F.broadcast(offsets), "__part")
+        .withColumn(name, (F.col("__offset") + position).cast("long"))
+        .drop("__part", "__mono", "__offset")
     )

@@ -185,14 +185,10 @@ def pct_change(
     linked = firsts.unionByName(stepped.where(~F.col("__first")))
     first_change = C.pct_change_expr("PreTaxCost", "__prev")
     twin_change = C.pct_change_expr("PreTaxCost", "PreTaxCost")
-    return (
-        linked.withColumn("__first_change", first_change)
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-        .withColumn(
-            "Pct_Change", F.when(F.col("__copy") == 1, F.col("__first_change")).otherwise(twin_change)
-        )
-        .select(*columns, "Pct_Change")
-    )
+    copy = F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))
+    expanded = linked.select(*columns, "__prev", copy.alias("__copy"))
+    change = F.when(F.col("__copy") == 1, first_change).otherwise(twin_change)
+    return expanded.select(*columns, change.alias("Pct_Change"))
 
 
 def last_seen(df: DataFrame, key: str = "Id") -> DataFrame:
