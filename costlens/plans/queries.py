@@ -4,8 +4,8 @@ Each function takes a ``SparkSession`` and the folder holding the tables
 (``bronze_store``, ``cost_fact``, ``resource_dim``, ``usage_lines``,
 ``api_responses``, ``topic_messages``, ``landing_objects``,
 ``archive_lines``) and returns a lazy DataFrame; nothing runs until the caller
-acts on it. Jobs whose contract includes a write (an append, an overwrite, a
-publish) return the rows they would write and have a separate sink function in
+acts on it. Jobs that end in a write (an append, an overwrite, a publish)
+return the rows they would write and have a separate sink function in
 ``costlens.plans.jobs``.
 """
 

@@ -1,6 +1,6 @@
-"""Column contracts of every layer.
+"""Column definitions of every layer.
 
-Column names and label values are the data contract shared with the serving
+Column names and label values are the interface shared with the serving
 database and its dashboard, including the spelling ``StatusRecourse`` and the
 Portuguese labels: ``Ativo``/``Inativo`` (active/inactive) and
 ``Subindo``/``Descendo``/``Estável`` (rising/falling/stable).

@@ -86,6 +86,7 @@ def test_read_inbound_reads_top_level_json_objects(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "inbound")
     os.makedirs(os.path.join(folder, "retry"))
     body = '{"PreTaxCost": "2.5", "UsageDate": "2025-07-11T10:05", "ResourceGroup": "g", "ResourceId": "/x/n", "Currency": "BRL"}'
+    # c.json is a made-up corrupted object.
     for name, text in {"a.json": body, "retry/b.json": body, "c.json": "{bad", "d.txt": body}.items():
         with open(os.path.join(folder, name), "w") as out:
             out.write(text)

@@ -20,7 +20,7 @@ COSTS = [None, 0.0, 1.0, 2.5, 10.0]
 
 
 def brute_pct_change(rows):
-    """Percent change by sorting each name's rows in Python (the contract, row by row)."""
+    """Percent change by sorting each name's rows in Python (the rule, row by row)."""
 
     def key(r):
         t = None if r[1] == "bad-time" else r[1]

@@ -102,7 +102,7 @@ def test_landing_folder_reads_only_top_level_json(spark):
             (prefix + "n.json.tmp", body),
             (prefix + "note.txt", body),
             (prefix + "empty.json", ""),
-            (prefix + "bad.json", "{oops"),
+            (prefix + "bad.json", "{oops"),  # made-up corrupted body
         ],
         "path string, body string",
     )

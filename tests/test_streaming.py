@@ -69,7 +69,7 @@ def test_landing_stream_equals_batch_ingest(spark, scratch_dir):
     landing.stream_bronze(spark, inbound, bronze_path, cp, "2025-07-11", max_files_per_trigger=2)
     for name in sorted(bodies)[3:]:
         drop(name, bodies[name])
-    drop("broken.json", "{nope")
+    drop("broken.json", "{nope")  # made-up unreadable object
     landing.stream_bronze(spark, inbound, bronze_path, cp, "2025-07-11", os.path.join(scratch_dir, "q"), max_files_per_trigger=2)
     appended = files.read_layer(spark, bronze_path, schemas.BRONZE).exceptAll(stored)
     batch = files.read_inbound(spark, inbound).where(F.col("parsed"))
