@@ -16,6 +16,8 @@ msg AS (
          CASE WHEN ok AND json_type(txt, '$.Currency') = 'VARCHAR' THEN json_extract_string(txt, '$.Currency') END AS m_cur
   FROM dec
 )
+SELECT * REPLACE (CAST("timestamp" AS TIMESTAMP) AS "timestamp") FROM (
 SELECT "offset", "timestamp", ok AS valid, m_cost AS PreTaxCost, m_date AS UsageDate, m_group AS ResourceGroup,
        m_id AS ResourceId, m_cur AS Currency
 FROM msg
+) naive

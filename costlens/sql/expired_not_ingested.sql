@@ -16,9 +16,9 @@ msg AS (
          CASE WHEN ok AND json_type(txt, '$.Currency') = 'VARCHAR' THEN json_extract_string(txt, '$.Currency') END AS m_cur
   FROM dec
 )
-SELECT path, modified_at, 'unreadable' AS reason FROM msg WHERE NOT ok
+SELECT path, CAST(modified_at AS TIMESTAMP) AS modified_at, 'unreadable' AS reason FROM msg WHERE NOT ok
 UNION ALL
-SELECT path, modified_at, 'not_in_bronze' AS reason FROM msg m
+SELECT path, CAST(modified_at AS TIMESTAMP) AS modified_at, 'not_in_bronze' AS reason FROM msg m
 WHERE ok AND NOT EXISTS (
   SELECT 1 FROM bronze_store b
   WHERE b.PreTaxCost IS NOT DISTINCT FROM m.m_cost AND b.UsageDate IS NOT DISTINCT FROM m.m_date

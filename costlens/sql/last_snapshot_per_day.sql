@@ -7,4 +7,6 @@ WITH chosen AS (
     FROM cost_fact f) t
   WHERE rn = 1
 )
+SELECT * REPLACE (CAST("UsageDate" AS TIMESTAMP) AS "UsageDate") FROM (
 SELECT Id, usage_day, PreTaxCost, Pct_Change, PrevisaoProxima, UsageDate FROM chosen
+) naive
