@@ -273,6 +273,11 @@ def forecast_next_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the least-squares rule predicting each published snapshot from the earlier ones."""
+    return fc.backtest(_fact(spark, data_dir), "Id")
+
+
 def cost_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost at the global closing poll."""
     return reports.cost_by_date(_fact(spark, data_dir))

@@ -194,3 +194,13 @@ def test_null_resource_id_forms_its_own_series(spark):
     named = {r.ResourceName: r.StatusRecourse for r in out}
     assert named == {None: "Inativo", "vm": "Ativo"}
     assert resource_id("x", "g").endswith("/x")
+
+
+def test_backtest_of_an_exact_line_has_no_error_across_days(spark):
+    base = dt.datetime(2030, 3, 1, 20, 0)
+    rows = [(5, 2.0 + 0.25 * k, None, None, base + dt.timedelta(hours=k)) for k in range(30)]
+    rows.append((6, 1.0, None, None, base))
+    out = {r.Id: r for r in fc.backtest(fact(spark, rows)).collect()}
+    assert out[5].n_predictions == 28
+    assert out[5].mean_abs_error == pytest.approx(0.0, abs=1e-9)
+    assert (out[6].n_predictions, out[6].mean_abs_error) == (0, None)
