@@ -5,15 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Times are stored and reported in UTC; adaptive
-# execution re-plans joins from runtime sizes, coalesces small shuffle
-# partitions and splits skewed join partitions.
+# execution re-plans joins from runtime sizes (a side is broadcast only below
+# the threshold), coalesces small shuffle partitions and splits skewed join
+# partitions.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
+# Target bytes per scan split and per shuffle partition.
+PARTITION_BYTES = 128 << 20
+
+
+def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Scan and shuffle settings for a job reading ``input_bytes``.
+
+    The initial shuffle width gives each partition about ``partition_bytes``
+    of input (between 200 and 200,000 partitions); adaptive execution then
+    coalesces partitions that turn out small, so the width is an upper bound.
+    """
+    width = min(200_000, max(200, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
 
 def build_session(master: str = "local[*]", app: str = "costlens", **conf: str) -> SparkSession:
     """Create or reuse a session configured for the cost jobs."""

@@ -77,3 +77,12 @@ def test_percent_change_buckets_by_key_and_day(spark):
     obs = series.typed_observations(golden_bronze(spark))
     plan = plan_of(series.pct_change(obs))
     assert "Exchange hashpartitioning(ResourceName" in plan and "__day" in plan
+
+
+def test_sized_conf_scales_widths_with_input():
+    from costlens.session import sized_conf
+
+    small, large = sized_conf(10**6), sized_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == "200000"
+    assert int(sized_conf(50 * 2**30)["spark.sql.shuffle.partitions"]) == 400
