@@ -63,7 +63,10 @@ def daily_cost_query(
     Daily granularity widens the period to whole days; a re-delivered line
     (same ``line_id``) counts once.
     """
-    lines = usage.dropDuplicates(["line_id"]).withColumn("__day", C.utc_day("usage_start"))
+    copies_collapsed = usage.select(
+        "line_id", "usage_start", "ResourceGroup", "ResourceId", "Currency", "PreTaxCost"
+    ).distinct()
+    lines = copies_collapsed.withColumn("__day", C.utc_day("usage_start"))
     if start is not None:
         lines = lines.where(F.col("__day") >= F.to_date(F.lit(str(start))))
     if end is not None:

@@ -12,15 +12,21 @@ from costlens.functions import columns as C
 DISTINCT_RSD = 0.01
 
 
-def unique_lines(usage: DataFrame) -> DataFrame:
-    """One row per ``line_id``; re-delivered lines are identical copies."""
-    return usage.dropDuplicates(["line_id"])
+def unique_lines(usage: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``line_id`` with ``columns``.
+
+    A re-delivered line is an identical copy, so a distinct over the line id
+    and the needed columns keeps exactly one row per line; it is a hash
+    aggregate with map-side combining, so a heavily repeated line is
+    collapsed before the shuffle.
+    """
+    return usage.select("line_id", *columns).distinct()
 
 
 def cost_by_group_day(usage: DataFrame) -> DataFrame:
     """Daily cost, line count and resource count per resource group (credits included)."""
     return (
-        unique_lines(usage)
+        unique_lines(usage, "usage_start", "ResourceGroup", "ResourceId", "PreTaxCost")
         .groupBy(C.utc_day("usage_start").alias("usage_day"), "ResourceGroup")
         .agg(
             F.sum("PreTaxCost").alias("total_cost"),

@@ -152,9 +152,16 @@ def tombstone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent change of every bronze row against its name's previous row."""
-    obs = _observations(spark, data_dir)
-    return series.pct_change(obs).select(
+    """Percent change of every bronze row against its name's previous row.
+
+    Rows tied on time and cost are ordered by the remaining bronze columns in
+    table order: ResourceGroup, ResourceId, Currency, data_ref.
+    """
+    rows = series.parse_resource_id(series.cast_types(_bronze(spark, data_dir)), keep_id=True).select(
+        "ResourceName", "ResourceGroup", "ResourceId", "Currency", "UsageDate", "data_ref", "PreTaxCost"
+    )
+    changed = series.pct_change(rows, tie_break=["ResourceGroup", "ResourceId", "Currency", "data_ref"])
+    return changed.select(
         "ResourceName", "ResourceGroup", "UsageDate", F.col("data_ref").cast("string").alias("data_ref"),
         "PreTaxCost", "Pct_Change",
     )
