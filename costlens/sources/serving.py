@@ -25,16 +25,27 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def ensure_serving_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
+# Buckets of both serving tables on Id, so report joins and per-Id windows
+# over the published tables read co-located data without a shuffle.
+BUCKETS = 64
+
+
+def ensure_serving_tables(
+    spark: SparkSession, database: str, location: str | None = None, buckets: int = BUCKETS
+) -> None:
     """Create the serving database and both tables if they are missing.
 
     ``location`` places the database's files (a shared folder on a cluster);
-    without it the catalog's warehouse folder is used.
+    without it the catalog's warehouse folder is used. Both tables are
+    bucketed and sorted by ``Id`` into the same number of buckets.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, schema in ((RESOURCES, schemas.RESOURCES), (COSTRESOURCES, schemas.COSTRESOURCES)):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
+            f"CLUSTERED BY (Id) SORTED BY (Id) INTO {buckets} BUCKETS"
+        )
 
 
 def publish_table(df: DataFrame, table: str, url: str | None = None, properties: dict | None = None) -> None:

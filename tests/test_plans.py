@@ -86,3 +86,24 @@ def test_sized_conf_scales_widths_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert large["spark.sql.shuffle.partitions"] == "200000"
     assert int(sized_conf(50 * 2**30)["spark.sql.shuffle.partitions"]) == 400
+
+
+def test_reports_over_published_tables_join_without_a_shuffle(spark, scratch_dir):
+    from costlens.operators import reports
+    from costlens.plans import stages
+    from costlens.sources import serving
+
+    gold = stages.gold(stages.silver(golden_bronze(spark), "all"))
+    dim, fact = stages.star_schema(gold)
+    serving.publish_star(spark, dim, fact, "bucket_test", os.path.join(scratch_dir, "db"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        pub_dim = spark.table("bucket_test.resources")
+        pub_fact = spark.table("bucket_test.costresources")
+        plan = plan_of(reports.label_costs(pub_fact, pub_dim))
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert reports.label_costs(pub_fact, pub_dim).count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32MB")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
