@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens import schemas
@@ -12,13 +12,16 @@ from costlens.functions import columns as C
 from costlens.operators.keys import join_null_safe
 
 
+def ingest_day(on: str | dt.date | None = None) -> Column:
+    """The ingest date as ``yyyy-MM-dd`` text: ``on``, or today when not given (a constant either way)."""
+    if on is None:
+        return F.date_format(F.current_date(), "yyyy-MM-dd")
+    return F.lit(on.isoformat() if isinstance(on, dt.date) else str(on))
+
+
 def stamp_ingest_date(df: DataFrame, on: str | dt.date | None = None) -> DataFrame:
     """Add ``data_ref``, the ingest date as ``yyyy-MM-dd`` text (today when not given)."""
-    if on is None:
-        day = F.date_format(F.current_date(), "yyyy-MM-dd")
-    else:
-        day = F.lit(on.isoformat() if isinstance(on, dt.date) else str(on))
-    return df.withColumn("data_ref", day)
+    return df.withColumn("data_ref", ingest_day(on))
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:

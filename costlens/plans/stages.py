@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.operators import forecast as fc
@@ -21,11 +22,16 @@ NAME = ("ResourceName",)
 
 
 def bronze(new: DataFrame, old: DataFrame | None = None, on: str | dt.date | None = None) -> DataFrame:
-    """Stamp a batch of messages and keep the rows bronze does not hold yet."""
+    """Stamp a batch of messages and keep the rows bronze does not hold yet.
+
+    Only stored rows of the same ingest date can match, and that date is a
+    constant, so a partitioned bronze table is pruned to one partition.
+    """
     batch = ingest.stamp_ingest_date(new.select(*schemas.MESSAGE_COLUMNS), on)
     if old is None:
         return batch.select(*schemas.BRONZE_COLUMNS).distinct()
-    return ingest.new_bronze_rows(batch, old)
+    same_day = old.where(F.col("data_ref") == ingest.ingest_day(on))
+    return ingest.new_bronze_rows(batch, same_day)
 
 
 def silver(bronze_rows: DataFrame, scope: str = "latest", key: Sequence[str] = NAME) -> DataFrame:

@@ -107,3 +107,14 @@ def test_reports_over_published_tables_join_without_a_shuffle(spark, scratch_dir
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32MB")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
+
+
+def test_bronze_append_reads_only_the_ingest_partition(spark, scratch_dir):
+    from costlens.plans import stages
+
+    path = os.path.join(scratch_dir, "bronze")
+    files.append_layer(golden_bronze(spark), path)
+    stored = files.read_layer(spark, path, schemas.BRONZE)
+    plan = plan_of(stages.bronze(golden_bronze(spark).drop("data_ref"), stored, "2025-07-12"))
+    partition_filters = [p.split("]")[0] for p in plan.split("PartitionFilters: [")[1:]]
+    assert any("2025-07-12" in p for p in partition_filters)
