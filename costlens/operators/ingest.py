@@ -58,6 +58,13 @@ def latest_per_landing_key(decoded: DataFrame) -> DataFrame:
     )
 
 
+def poll_period(now: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """The period a poll at ``now`` asks for: two minutes back at :00 to this minute at :59."""
+    start = (now - dt.timedelta(minutes=2)).replace(second=0, microsecond=0)
+    end = now.replace(second=59, microsecond=0)
+    return start, end
+
+
 def daily_cost_query(
     usage: DataFrame, start: str | dt.datetime | None = None, end: str | dt.datetime | None = None
 ) -> DataFrame:
@@ -71,9 +78,9 @@ def daily_cost_query(
     ).distinct()
     lines = copies_collapsed.withColumn("__day", C.utc_day("usage_start"))
     if start is not None:
-        lines = lines.where(F.col("__day") >= F.to_date(F.lit(str(start))))
+        lines = lines.where(F.col("__day") >= F.to_date(F.lit(str(start)).cast("timestamp")))
     if end is not None:
-        lines = lines.where(F.col("__day") <= F.to_date(F.lit(str(end))))
+        lines = lines.where(F.col("__day") <= F.to_date(F.lit(str(end)).cast("timestamp")))
     return lines.groupBy(
         F.date_format("__day", "yyyyMMdd").cast("bigint").alias("UsageDate"),
         "ResourceGroup",

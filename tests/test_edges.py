@@ -204,3 +204,21 @@ def test_backtest_of_an_exact_line_has_no_error_across_days(spark):
     assert out[5].n_predictions == 28
     assert out[5].mean_abs_error == pytest.approx(0.0, abs=1e-9)
     assert (out[6].n_predictions, out[6].mean_abs_error) == (0, None)
+
+
+def test_poll_period_widens_to_the_days_it_touches(spark):
+    from costlens.operators import ingest
+
+    start, end = ingest.poll_period(dt.datetime(2025, 7, 12, 0, 1, 30))
+    assert (start, end) == (dt.datetime(2025, 7, 11, 23, 59), dt.datetime(2025, 7, 12, 0, 1, 59))
+    usage = spark.createDataFrame(
+        [
+            (1, dt.datetime(2025, 7, 10, 10), "g", "/x/a", 1.0, "BRL"),
+            (2, dt.datetime(2025, 7, 11, 10), "g", "/x/a", 2.0, "BRL"),
+            (2, dt.datetime(2025, 7, 11, 10), "g", "/x/a", 2.0, "BRL"),
+            (3, dt.datetime(2025, 7, 12, 0), "g", "/x/a", 4.0, "BRL"),
+        ],
+        "line_id long, usage_start timestamp, ResourceGroup string, ResourceId string, PreTaxCost double, Currency string",
+    )
+    out = {r.UsageDate: r.PreTaxCost for r in ingest.daily_cost_query(usage, start, end).collect()}
+    assert out == {20250711: 2.0, 20250712: 4.0}
