@@ -147,7 +147,10 @@ def series_order(tie_break: Sequence[str]) -> list[Column]:
 
 
 def pct_change(
-    df: DataFrame, key: Sequence[str] = NAME, tie_break: Sequence[str] = SILVER_TIE_BREAK
+    df: DataFrame,
+    key: Sequence[str] = NAME,
+    tie_break: Sequence[str] = SILVER_TIE_BREAK,
+    collapse_copies: bool = True,
 ) -> DataFrame:
     """Add ``Pct_Change`` against the previous row of the key's series.
 
@@ -160,15 +163,18 @@ def pct_change(
     key's previous bucket through a second window over the first rows alone,
     one row per bucket. Copies after the first have their twin as the
     previous row.
+
+    ``collapse_copies=False`` skips the collapse (and its shuffle) for inputs
+    already free of repeated rows, such as messages kept once each.
     """
     columns = df.columns
     order = series_order(tie_break)
 
-    counted = (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-        .withColumn("__day", F.to_date("UsageDate"))
-    )
+    if collapse_copies:
+        counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    else:
+        counted = df.withColumn("__copies", F.lit(1))
+    counted = counted.withColumn("__day", F.to_date("UsageDate"))
     in_bucket = Window.partitionBy(*key, "__day").orderBy(*order)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stepped = counted.withColumns(
@@ -185,6 +191,8 @@ def pct_change(
     linked = firsts.unionByName(stepped.where(~F.col("__first")))
     first_change = C.pct_change_expr("PreTaxCost", "__prev")
     twin_change = C.pct_change_expr("PreTaxCost", "PreTaxCost")
+    if not collapse_copies:
+        return linked.select(*columns, first_change.alias("Pct_Change"))
     copy = F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))
     expanded = linked.select(*columns, "__prev", copy.alias("__copy"))
     change = F.when(F.col("__copy") == 1, first_change).otherwise(twin_change)

@@ -54,7 +54,9 @@ def silver(bronze_rows: DataFrame, scope: str = "latest", key: Sequence[str] = N
     closed = series.with_tombstones(obs, summary, key)
     labelled = series.resource_status(closed, summary, key)
     tie_break = [c for c in series.SILVER_TIE_BREAK + ["ResourceName"] if c not in key]
-    return schemas.conform(series.pct_change(labelled, key, tie_break), "silver")
+    # Each message is kept once over all dates, so only the latest scope can hold hot copies.
+    changed = series.pct_change(labelled, key, tie_break, collapse_copies=scope == "latest")
+    return schemas.conform(changed, "silver")
 
 
 def gold(silver_rows: DataFrame, scope: str = "all", key: Sequence[str] = NAME) -> DataFrame:
