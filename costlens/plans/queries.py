@@ -178,8 +178,12 @@ def refine_silver_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_closing_cost_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily cost at the global closing poll, built from bronze through silver."""
-    return reports.cost_by_date(refine_silver_all(spark, data_dir))
+    """Daily cost at the global closing poll, built from bronze through silver.
+
+    Silver is materialised once (when a checkpoint folder is set) because the
+    report reads it twice: for each day's closing time and for its rows.
+    """
+    return reports.cost_by_date(cut_lineage(refine_silver_all(spark, data_dir)))
 
 
 def daily_resource_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,13 +248,17 @@ def group_totals_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold over all of silver: trend, epoch seconds and forecast per name."""
-    return stages.gold(refine_silver_all(spark, data_dir), scope="all")
+    """Gold over all of silver: trend, epoch seconds and forecast per name.
+
+    Silver is materialised once (when a checkpoint folder is set): gold reads
+    it for the forecasts and for the rows they are attached to.
+    """
+    return stages.gold(cut_lineage(refine_silver_all(spark, data_dir)), scope="all")
 
 
 def enrich_gold_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold over silver's latest ingest date only."""
-    return stages.gold(refine_silver_latest(spark, data_dir), scope="latest")
+    """Gold over silver's latest ingest date only (silver materialised once)."""
+    return stages.gold(cut_lineage(refine_silver_latest(spark, data_dir)), scope="latest")
 
 
 def surrogate_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
