@@ -92,3 +92,25 @@ def test_read_inbound_reads_top_level_json_objects(spark, scratch_dir):
             out.write(text)
     rows = {os.path.basename(r.path): (r.parsed, r.PreTaxCost) for r in files.read_inbound(spark, folder).collect()}
     assert rows == {"a.json": (True, 2.5), "c.json": (False, None)}
+
+
+def test_hourly_run_end_to_end(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "lake")
+    landed = golden_bronze(spark).drop("data_ref").withColumn("parsed", F.lit(True))
+    objects = spark.createDataFrame(
+        [("s3a://bucket/inbound/a.json", dt.datetime(2025, 7, 11, 8, 0)), ("s3a://bucket/inbound/b.json", dt.datetime(2025, 7, 11, 10, 30))],
+        "path string, modified_at timestamp",
+    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hourly_test LOCATION '{os.path.join(scratch_dir, 'db')}'")
+    summary = {r.step: r.n_rows for r in jobs.hourly_batch_run(spark, landed, root, "hourly_test", "2025-07-11", objects, "2025-07-11 10:00:00").collect()}
+    assert summary == {
+        "bronze_appended": 9,
+        "silver_rows": 10,
+        "gold_rows": 10,
+        "published_resources": 4,
+        "published_costresources": 10,
+        "expired_files": 1,
+    }
+    again = {r.step: r.n_rows for r in jobs.hourly_batch_run(spark, landed, root, "hourly_test", "2025-07-11", objects, "2025-07-11 10:00:00").collect()}
+    assert again["bronze_appended"] == 0 and again["published_costresources"] == 10
+    assert spark.sql("SELECT count(*) AS n FROM vw_cost_by_date").first().n == 2
