@@ -222,3 +222,18 @@ def test_poll_period_widens_to_the_days_it_touches(spark):
     )
     out = {r.UsageDate: r.PreTaxCost for r in ingest.daily_cost_query(usage, start, end).collect()}
     assert out == {20250711: 2.0, 20250712: 4.0}
+
+
+def test_triple_key_keeps_reused_names_apart(spark):
+    rows = [
+        message(1.0, "2025-07-11T10:00", "vm-a", "rg-1", "2025-07-11"),
+        message(4.0, "2025-07-11T10:05", "vm-a", "rg-2", "2025-07-11"),
+        message(2.0, "2025-07-11T10:05", "vm-a", "rg-1", "2025-07-11"),
+    ]
+    triple = ["ResourceName", "SubscriptionId", "ResourceGroup"]
+    by_name = stages.silver(bronze(spark, rows), "all").orderBy("UsageDate", "PreTaxCost").collect()
+    by_triple = stages.silver(bronze(spark, rows), "all", key=triple).orderBy("ResourceGroup", "UsageDate").collect()
+    assert [r.Pct_Change for r in by_name] == [0.0, 100.0, 100.0]
+    assert [(r.ResourceGroup, r.Pct_Change) for r in by_triple] == [("rg-1", 0.0), ("rg-1", 100.0), ("rg-2", 0.0)]
+    gold = stages.gold(stages.silver(bronze(spark, rows), "all", key=triple), key=triple).collect()
+    assert {r.ResourceGroup: r.PrevisaoProxima for r in gold}["rg-2"] is None
