@@ -98,3 +98,51 @@ def dense_ordinal(
         .withColumn(name, (F.col("__offset") + position).cast("long"))
         .drop("__part", "__mono", "__offset")
     )
+
+
+def previous_in_order(
+    df: DataFrame, key: Sequence[str], order: Sequence[Column], value: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``__prev``: ``value`` of the previous row of the same key under ``order``.
+
+    The rows are range-partitioned on (key, order) and sorted within each
+    range, so a hot key is split across ranges of balanced size instead of
+    landing in one task. The previous row is taken within each range; the
+    first row of a range takes the last row of the preceding non-empty range
+    when it has the same key, from a table with one row per range (bounded by
+    the partition count, so it is broadcast). ``order`` must be total over the
+    rows (collapse identical rows first), and NULL keys form a key of their own.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_order = [F.col(k).asc_nulls_first() for k in key] + list(order)
+    ranged = (
+        df.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
+        .select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mono"))
+    )
+    ranged = cut_lineage(ranged)
+    in_range = Window.partitionBy("__part").orderBy("__mono")
+    same_key = None
+    for k in key:
+        term = F.col(k).eqNullSafe(F.lag(k).over(in_range))
+        same_key = term if same_key is None else same_key & term
+    stepped = ranged.withColumns(
+        {
+            "__prev": F.when(same_key, F.lag(value).over(in_range)),
+            "__first": F.col("__mono") == F.shiftleft(F.col("__part").cast("long"), 33),
+        }
+    )
+    last = F.max_by(F.struct(*[F.col(k) for k in key], F.col(value)), F.col("__mono"))
+    boundaries = ranged.groupBy("__part").agg(last.alias("__last"))
+    carried = boundaries.select(
+        "__part", F.lag("__last").over(Window.orderBy("__part")).alias("__before")
+    )
+    firsts = stepped.where(F.col("__first")).join(F.broadcast(carried), "__part", "left")
+    carried_same = None
+    for k in key:
+        term = F.col(k).eqNullSafe(F.col(f"__before.{k}"))
+        carried_same = term if carried_same is None else carried_same & term
+    firsts = firsts.withColumn("__prev", F.when(carried_same, F.col(f"__before.{value}"))).drop("__before")
+    rest = stepped.where(~F.col("__first"))
+    return firsts.unionByName(rest).drop("__part", "__mono", "__first")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions import columns as C
-from costlens.operators.keys import join_null_safe, rows_at_key_max
+from costlens.operators.keys import join_null_safe, previous_in_order, rows_at_key_max
 
 NAME = ["ResourceName"]
 
@@ -155,40 +155,22 @@ def pct_change(
     """Add ``Pct_Change`` against the previous row of the key's series.
 
     The series runs across day boundaries, so a daily reset shows as a fall.
-    The previous row is found in two levels so that no task has to sort a whole
-    hot series: identical rows are first collapsed into one row with a copy
-    count (a map-side partial aggregate), then one window pass over each
-    (key, day) bucket yields every row's in-bucket predecessor and the
-    bucket's last cost. The first row of a bucket takes the last cost of the
-    key's previous bucket through a second window over the first rows alone,
-    one row per bucket. Copies after the first have their twin as the
-    previous row.
+    Identical rows are first collapsed into one row with a copy count (a
+    map-side partial aggregate), which makes the series order total; the
+    previous row is then found by a scan in that order over balanced ranges
+    (:func:`costlens.operators.keys.previous_in_order`), so neither a hot
+    resource, nor a hot day, nor a hot group of copies is held by one task.
+    Copies after the first have their twin as the previous row.
 
     ``collapse_copies=False`` skips the collapse (and its shuffle) for inputs
     already free of repeated rows, such as messages kept once each.
     """
     columns = df.columns
-    order = series_order(tie_break)
-
     if collapse_copies:
         counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
     else:
         counted = df.withColumn("__copies", F.lit(1))
-    counted = counted.withColumn("__day", F.to_date("UsageDate"))
-    in_bucket = Window.partitionBy(*key, "__day").orderBy(*order)
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stepped = counted.withColumns(
-        {
-            "__prev": F.lag("PreTaxCost").over(in_bucket),
-            "__first": F.row_number().over(in_bucket) == 1,
-            "__bucket_last": F.last("PreTaxCost").over(whole_bucket),
-        }
-    )
-    across_buckets = Window.partitionBy(*key).orderBy(F.col("__day").asc_nulls_first())
-    firsts = stepped.where(F.col("__first")).withColumn(
-        "__prev", F.lag("__bucket_last").over(across_buckets)
-    )
-    linked = firsts.unionByName(stepped.where(~F.col("__first")))
+    linked = previous_in_order(counted, key, series_order(tie_break), "PreTaxCost")
     first_change = C.pct_change_expr("PreTaxCost", "__prev")
     twin_change = C.pct_change_expr("PreTaxCost", "PreTaxCost")
     if not collapse_copies:

@@ -73,10 +73,11 @@ def test_latest_partition_prunes_stored_partitions(spark, scratch_dir):
     assert latest.count() == 9
 
 
-def test_percent_change_buckets_by_key_and_day(spark):
+def test_percent_change_scans_balanced_ranges(spark):
     obs = series.typed_observations(golden_bronze(spark))
     plan = plan_of(series.pct_change(obs))
-    assert "Exchange hashpartitioning(ResourceName" in plan and "__day" in plan
+    assert "Exchange hashpartitioning(ResourceName" not in plan
+    assert "BroadcastExchange" in plan
 
 
 def test_sized_conf_scales_widths_with_input():
