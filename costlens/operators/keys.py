@@ -146,3 +146,117 @@ def previous_in_order(
     firsts = firsts.withColumn("__prev", F.when(carried_same, F.col(f"__before.{value}"))).drop("__before")
     rest = stepped.where(~F.col("__first"))
     return firsts.unionByName(rest).drop("__part", "__mono", "__first")
+
+
+# Largest number of copies one expanded row may stand for before it is split
+# into chunks that are expanded in different tasks.
+COPY_CHUNK = 4096
+
+
+def expand_copies(df: DataFrame, count: str, index: str) -> DataFrame:
+    """Turn each row with ``count`` copies into that many rows numbered 0..count-1 in ``index``.
+
+    Rows standing for more than ``COPY_CHUNK`` copies are first split into
+    chunks that are spread over the cluster before they are expanded, so a
+    group of copies holding a large share of all rows is not regenerated by
+    one task; all other rows expand in place without a shuffle.
+    """
+    few = df.where(F.col(count) <= COPY_CHUNK).withColumn(
+        index, F.explode(F.sequence(F.lit(0), (F.col(count) - 1).cast("int")))
+    )
+    chunks = F.sequence(F.lit(0), F.floor((F.col(count) - 1) / COPY_CHUNK).cast("int"))
+    spread = df.where(F.col(count) > COPY_CHUNK).withColumn("__chunk", F.explode(chunks)).repartition("__chunk")
+    first = F.col("__chunk") * COPY_CHUNK
+    last = F.least(F.col(count).cast("int"), first + COPY_CHUNK) - 1
+    many = spread.withColumn(index, F.explode(F.sequence(first.cast("int"), last.cast("int")))).drop("__chunk")
+    return few.unionByName(many)
+
+
+_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _merge(kind: str, a: Column, b: Column) -> Column:
+    if kind == "min":
+        return F.least(a, b)
+    if kind == "max":
+        return F.greatest(a, b)
+    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def prefix_in_order(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    measures: dict[str, tuple[str, Column]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``__p_<name>``: each measure aggregated over the earlier rows of the same key.
+
+    ``measures`` maps a name to (``"sum"`` | ``"min"`` | ``"max"``, column). As
+    in :func:`previous_in_order`, rows are scanned in (key, order) over
+    balanced ranges: a window per (range, key) aggregates the earlier rows of
+    the range, and the rows of a key that continues from earlier ranges add
+    what it accumulated there. That carry is computed on a table with one row
+    per range (the range's last key and its totals), so it stays bounded by
+    the partition count. ``order`` must be total over the rows.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_order = [F.col(k).asc_nulls_first() for k in key] + list(order)
+    base = df.select("*", *[expr.alias(f"__m_{name}") for name, (_, expr) in measures.items()])
+    ranged = (
+        base.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
+        .select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mono"))
+    )
+    ranged = cut_lineage(ranged)
+
+    earlier = Window.partitionBy("__part", *key).orderBy("__mono").rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.select(
+        "*", *[_COMBINE[kind](f"__m_{name}").over(earlier).alias(f"__w_{name}") for name, (kind, _) in measures.items()]
+    )
+
+    per_key = ranged.groupBy("__part", *key).agg(
+        *[_COMBINE[kind](f"__m_{name}").alias(f"__t_{name}") for name, (kind, _) in measures.items()],
+        F.min("__mono").alias("__lo"),
+        F.max("__mono").alias("__hi"),
+    )
+    key_struct = F.struct(*[F.col(k) for k in key])
+    last_struct = F.struct(key_struct.alias("k"), *[F.col(f"__t_{name}") for name in measures])
+    ranges = per_key.groupBy("__part").agg(
+        F.max_by(last_struct, F.col("__hi")).alias("__last"),
+        F.min_by(key_struct, F.col("__lo")).alias("__first_key"),
+        F.count(F.lit(1)).alias("__keys"),
+    )
+    by_range = Window.orderBy("__part")
+    flagged = ranges.withColumn(
+        "__continues",
+        (F.col("__keys") == 1) & F.coalesce(F.lag("__last.k").over(by_range).eqNullSafe(F.col("__last.k")), F.lit(False)),
+    ).withColumn("__run", F.sum(F.when(F.col("__continues"), 0).otherwise(1)).over(by_range.rowsBetween(Window.unboundedPreceding, 0)))
+    run_so_far = Window.partitionBy("__run").orderBy("__part").rowsBetween(Window.unboundedPreceding, 0)
+    accumulated = flagged.select(
+        "__part",
+        "__first_key",
+        "__last",
+        *[_COMBINE[kind](f"__last.__t_{name}").over(run_so_far).alias(f"__r_{name}") for name, (kind, _) in measures.items()],
+    )
+    carry = accumulated.select(
+        "__part",
+        "__first_key",
+        F.lag("__last.k").over(by_range).alias("__prev_key"),
+        *[F.lag(f"__r_{name}").over(by_range).alias(f"__c_{name}") for name in measures],
+    ).where(F.col("__prev_key").eqNullSafe(F.col("__first_key")))
+
+    joined = within.join(F.broadcast(carry), "__part", "left")
+    continues = None
+    for k in key:
+        term = F.col(k).eqNullSafe(F.col(f"__first_key.{k}"))
+        continues = term if continues is None else continues & term
+    out = joined.select(
+        *df.columns,
+        *[
+            _merge(kind, F.when(continues, F.col(f"__c_{name}")), F.col(f"__w_{name}")).alias(f"__p_{name}")
+            for name, (kind, _) in measures.items()
+        ],
+    )
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions import columns as C
-from costlens.operators.keys import join_null_safe, previous_in_order, rows_at_key_max
+from costlens.operators.keys import expand_copies, join_null_safe, previous_in_order, rows_at_key_max
 
 NAME = ["ResourceName"]
 
@@ -175,9 +175,8 @@ def pct_change(
     twin_change = C.pct_change_expr("PreTaxCost", "PreTaxCost")
     if not collapse_copies:
         return linked.select(*columns, first_change.alias("Pct_Change"))
-    copy = F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))
-    expanded = linked.select(*columns, "__prev", copy.alias("__copy"))
-    change = F.when(F.col("__copy") == 1, first_change).otherwise(twin_change)
+    expanded = expand_copies(linked.select(*columns, "__prev", "__copies"), "__copies", "__copy")
+    change = F.when(F.col("__copy") == 0, first_change).otherwise(twin_change)
     return expanded.select(*columns, change.alias("Pct_Change"))
 
 

@@ -97,3 +97,61 @@ def test_bronze_ingest_is_idempotent_on_stored_data(spark):
     new = queries.ingest_bronze_batch(spark, data_dir)
     stored = queries._bronze(spark, data_dir).unionByName(new)
     assert stages.bronze(new.drop("data_ref"), stored, "2025-07-31").count() == 0
+
+
+def test_prefix_aggregates_across_many_ranges_match_brute_force(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from costlens.operators.keys import prefix_in_order
+
+    rng = random.Random(7)
+    rows = [("hot", k, float(rng.randint(-5, 9))) for k in range(900)]
+    rows += [(f"k{j % 13}", k, float(rng.randint(0, 4))) for j, k in enumerate(range(900, 1100))]
+    rows += [(None, k, 1.0) for k in range(5)]
+    df = spark.createDataFrame(rows, "name string, t long, v double")
+    measures = {"s": ("sum", F.col("v")), "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))}
+    got = prefix_in_order(df, ["name"], [F.col("t").asc()], measures, partitions=11).collect()
+    expected = {}
+    by_name = {}
+    for name, t, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+        seen = by_name.setdefault(name, [])
+        expected[(name, t)] = (sum(seen) if seen else None, min(seen) if seen else None, max(seen) if seen else None)
+        seen.append(v)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["__p_s"], r["__p_lo"], r["__p_hi"]) == expected[(r["name"], r["t"])]
+
+
+def test_large_copy_groups_expand_exactly(spark):
+    from costlens.operators.keys import COPY_CHUNK, expand_copies
+
+    df = spark.createDataFrame([("hot", COPY_CHUNK * 2 + 17), ("one", 1), ("few", 3)], "k string, c long")
+    out = expand_copies(df, "c", "i").groupBy("k").agg({"i": "max", "*": "count"}).collect()
+    got = {r["k"]: (r["count(1)"], r["max(i)"]) for r in out}
+    assert got == {"hot": (COPY_CHUNK * 2 + 17, COPY_CHUNK * 2 + 16), "one": (1, 0), "few": (3, 2)}
+
+
+def test_backtest_on_a_hot_key_matches_its_sql(spark):
+    import duckdb
+
+    from costlens.operators import forecast as fc
+    from costlens.sql import reference_sql
+    from tests.builders import fact
+
+    base = dt.datetime(2025, 7, 1)
+    rows = [(1, float((k * 7) % 11), None, None, base + dt.timedelta(minutes=13 * k)) for k in range(700)]
+    rows += [(1, 3.0, None, None, base + dt.timedelta(minutes=13 * 5))] * 6
+    rows += [(2, float(k), None, None, base + dt.timedelta(hours=k)) for k in range(5)]
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = fc.backtest(fact(spark, rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute("CREATE TABLE cost_fact (Id BIGINT, PreTaxCost DOUBLE, Pct_Change DOUBLE, PrevisaoProxima DOUBLE, UsageDate TIMESTAMP)")
+    con.executemany("INSERT INTO cost_fact VALUES (?, ?, ?, ?, ?)", rows)
+    expected = con.execute(reference_sql()["forecast_backtest"]).fetchall()
+    assert not diff_rows(got, expected, rel=1e-6)
