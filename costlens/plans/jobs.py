@@ -113,12 +113,14 @@ def hourly_batch_run(
     now: dt.datetime | str,
     silver_scope: str = "latest",
     fmt: str = "parquet",
+    serving_location: str | None = None,
 ) -> DataFrame:
     """One run from landing rows to published tables and report views.
 
     ``landed`` is the decoded landing folder, ``root`` holds the bronze,
     silver, gold and quarantine folders, and ``objects`` is the landing
-    folder's listing (``path``, ``modified_at``). Returns a summary row per
+    folder's listing (``path``, ``modified_at``); ``serving_location`` places
+    a newly created serving database. Returns a summary row per
     step: rows appended to bronze, rows now in silver and gold, rows
     published per serving table, and landing files old enough to delete.
     """
@@ -127,7 +129,7 @@ def hourly_batch_run(
     appended = ingest_bronze(spark, landed, bronze_path, on, f"{base}/quarantine/landing", fmt)
     refine_silver(spark, bronze_path, silver_path, silver_scope, fmt)
     enrich_gold(spark, silver_path, gold_path, "all", fmt)
-    published = publish_serving(spark, gold_path, database, fmt=fmt)
+    published = publish_serving(spark, gold_path, database, serving_location, fmt)
     expired = files.expired(objects, now)
 
     def step(name: str, df: DataFrame) -> DataFrame:
