@@ -49,19 +49,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def ingest_bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the hourly bronze job appends: decoded top-level landing objects not yet in bronze."""
-    landed = files_from_listing(spark, data_dir).where(F.col("parsed"))
+    landed = read_landing_folder(spark, data_dir).where(F.col("parsed"))
     return stages.bronze(landed, _bronze(spark, data_dir), config.ingest_date(spark))
 
 
-def files_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing folder's top-level JSON objects, decoded."""
-    objects = _table(spark, data_dir, "landing_objects")
-    return messages.read_landing_objects(objects, config.landing_folder(spark))
-
-
 def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level landing objects decoded with the message schema; ``parsed`` flags bad bodies."""
-    return files_from_listing(spark, data_dir)
+    objects = _table(spark, data_dir, "landing_objects")
+    return messages.read_landing_objects(objects, config.landing_folder(spark))
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

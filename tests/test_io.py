@@ -67,3 +67,10 @@ def test_serving_views_are_queryable(spark):
     names = serving.register_views(dim, fact)
     assert set(names) >= {"vw_cost_by_date", "vw_resourcegroup_totais", "vw_resourcename_totais", "vw_resource_information"}
     assert serving.read_serving(spark, "vw_resource_information").count() == 1
+
+
+def test_command_line_lists_every_named_job():
+    from costlens.__main__ import named_jobs
+    from costlens.sql import reference_sql
+
+    assert set(reference_sql()) <= set(named_jobs())
