@@ -71,6 +71,6 @@ def test_serving_views_are_queryable(spark):
 
 def test_command_line_lists_every_named_job():
     from costlens.__main__ import named_jobs
-    from costlens.sql import reference_sql
+    from costlens.plans.sql import reference_sql
 
     assert set(reference_sql()) <= set(named_jobs())

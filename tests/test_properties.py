@@ -137,7 +137,7 @@ def test_backtest_on_a_hot_key_matches_its_sql(spark):
     import duckdb
 
     from costlens.operators import forecast as fc
-    from costlens.sql import reference_sql
+    from costlens.plans.sql import reference_sql
     from tests.builders import fact
 
     base = dt.datetime(2025, 7, 1)
