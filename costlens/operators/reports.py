@@ -163,3 +163,27 @@ def cost_spike_alerts(fact: DataFrame, factor: float = 2.0) -> DataFrame:
     )
     ratio = F.when(F.col("previous_cost") > 0, F.col("PreTaxCost") / F.col("previous_cost"))
     return stepped.withColumn("ratio", ratio).where(F.col("ratio") >= factor)
+
+
+def provider_daily_cost(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Closing cost per provider namespace and day, to see which services drive spend."""
+    chosen = last_per_day(fact).where(F.col("usage_day").isNotNull())
+    return (
+        chosen.join(dim.select("Id", "Provider"), "Id", "left")
+        .groupBy("Provider", "usage_day")
+        .agg(F.sum("PreTaxCost").alias("total_cost"), F.count_distinct("Id").alias("n_resources"))
+    )
+
+
+def resource_lifespans(fact: DataFrame) -> DataFrame:
+    """First and last poll, days with a snapshot and current activity of every id.
+
+    An id is active when its last poll is the latest poll of the whole fact.
+    """
+    spans = fact.groupBy("Id").agg(
+        F.min("UsageDate").alias("first_poll"),
+        F.max("UsageDate").alias("last_poll"),
+        F.count_distinct(C.utc_day("UsageDate")).alias("active_days"),
+    )
+    latest = fact.select(F.max("UsageDate")).scalar()
+    return spans.withColumn("is_active", F.coalesce(F.col("last_poll") == latest, F.lit(False)))

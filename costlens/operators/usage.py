@@ -44,3 +44,16 @@ def approx_distinct_resources_by_day(usage: DataFrame, rsd: float = DISTINCT_RSD
     return usage.groupBy(C.utc_day("usage_start").alias("usage_day")).agg(
         F.approx_count_distinct("ResourceId", rsd).cast("double").alias("resources_est")
     )
+
+
+def late_lines(usage: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Usage lines that arrived more than ``delay`` after their usage hour, once per line.
+
+    These restate days that reports may already have closed.
+    """
+    lines = unique_lines(usage, "usage_start", "ingested_at", "ResourceGroup", "ResourceId", "PreTaxCost")
+    late = lines.where(F.col("ingested_at") > F.col("usage_start") + F.expr(f"INTERVAL {delay}"))
+    hours = (F.unix_micros("ingested_at") - F.unix_micros("usage_start")) / 3.6e9
+    return late.select(
+        "line_id", "usage_start", "ingested_at", "ResourceGroup", "ResourceId", "PreTaxCost", hours.alias("delay_hours")
+    )

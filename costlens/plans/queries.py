@@ -363,6 +363,16 @@ def cost_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cost_spike_alerts(_fact(spark, data_dir), config.spike_factor(spark))
 
 
+def provider_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing cost per provider and day."""
+    return reports.provider_daily_cost(_dim(spark, data_dir), _fact(spark, data_dir))
+
+
+def resource_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last poll, days with a snapshot and activity per published id."""
+    return reports.resource_lifespans(_fact(spark, data_dir))
+
+
 def orphan_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact ids without a dimension row."""
     return reports.orphan_fact_ids(_fact(spark, data_dir), _dim(spark, data_dir))
@@ -376,6 +386,11 @@ def usage_cost_by_group_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.cost_by_group_day(_table(spark, data_dir, "usage_lines"))
 
 
+def late_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage lines that arrived more than a day after their usage hour."""
+    return usage.late_lines(_table(spark, data_dir, "usage_lines"))
+
+
 def approx_distinct_resources_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct resources billed per day."""
     return usage.approx_distinct_resources_by_day(_table(spark, data_dir, "usage_lines"))
