@@ -76,3 +76,24 @@ def test_landing_stream_equals_batch_ingest(spark, scratch_dir):
     expected = stages.bronze(batch, stored, "2025-07-11")
     assert not diff_rows(appended.collect(), expected.collect())
     assert appended.count() == 5
+
+
+def test_replayed_batch_after_a_lost_commit_stores_nothing_twice(spark, scratch_dir):
+    inbound, bronze_path, cp = (os.path.join(scratch_dir, n) for n in ("inbound", "bronze", "cp"))
+    os.makedirs(inbound)
+    for i in range(4):
+        with open(os.path.join(inbound, f"vm{i}.json"), "w") as out:
+            out.write(BODY.format(cost=float(i), minute=i, name=f"vm{i}"))
+    landing.stream_bronze(spark, inbound, bronze_path, cp, "2025-07-11", max_files_per_trigger=2)
+    first = files.read_layer(spark, bronze_path, schemas.BRONZE).collect()
+    # Simulate a crash after the last batch was written but before it was committed.
+    commits = sorted(os.listdir(os.path.join(cp, "commits")), key=lambda n: (len(n), n))
+    last = [n for n in commits if n.isdigit()][-1]
+    os.remove(os.path.join(cp, "commits", last))
+    sidecar = os.path.join(cp, "commits", f".{last}.crc")
+    if os.path.exists(sidecar):
+        os.remove(sidecar)
+    landing.stream_bronze(spark, inbound, bronze_path, cp, "2025-07-11", max_files_per_trigger=2)
+    again = files.read_layer(spark, bronze_path, schemas.BRONZE).collect()
+    assert os.path.exists(os.path.join(cp, "commits", last)), "the uncommitted batch was replayed"
+    assert len(first) == 4 and not diff_rows(again, first)
