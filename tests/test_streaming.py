@@ -97,3 +97,19 @@ def test_replayed_batch_after_a_lost_commit_stores_nothing_twice(spark, scratch_
     again = files.read_layer(spark, bronze_path, schemas.BRONZE).collect()
     assert os.path.exists(os.path.join(cp, "commits", last)), "the uncommitted batch was replayed"
     assert len(first) == 4 and not diff_rows(again, first)
+
+
+def test_replayed_drain_batch_leaves_the_landing_state_unchanged(spark, scratch_dir):
+    segments, land, cp = (os.path.join(scratch_dir, n) for n in ("topic", "landing", "cp"))
+    topic_records(spark, 0, 30).coalesce(1).write.mode("append").parquet(segments)
+    topic.drain_to_landing(topic.read_topic_segments(spark, segments, 1), land, cp)
+    before = topic.read_landed(spark, land).collect()
+    # Simulate a crash after the last batch was landed but before it was committed.
+    last = max((n for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit()), key=int)
+    os.remove(os.path.join(cp, "commits", last))
+    sidecar = os.path.join(cp, "commits", f".{last}.crc")
+    if os.path.exists(sidecar):
+        os.remove(sidecar)
+    topic.drain_to_landing(topic.read_topic_segments(spark, segments, 1), land, cp)
+    assert os.path.exists(os.path.join(cp, "commits", last))
+    assert not diff_rows(topic.read_landed(spark, land).collect(), before)
