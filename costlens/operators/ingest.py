@@ -48,14 +48,20 @@ def merge_bronze(new: DataFrame, old: DataFrame) -> DataFrame:
     return new.unionByName(old).dropDuplicates()
 
 
+def dedupe_landing(df: DataFrame, order_col: str = "offset", key: str = "landing_key") -> DataFrame:
+    """Last write wins: per landing key, the row with the greatest ``order_col``.
+
+    A later message with the same object name replaces the earlier object, so
+    only the latest survives. The choice is one partial aggregate, so a key
+    written many times is reduced map-side.
+    """
+    payload = F.struct(*[F.col(c) for c in df.columns if c != key])
+    return df.groupBy(key).agg(F.max_by(payload, F.col(order_col)).alias("__kept")).select(key, "__kept.*")
+
+
 def latest_per_landing_key(decoded: DataFrame) -> DataFrame:
-    """Last write wins: per landing key, the record with the greatest offset."""
-    payload = F.struct(*[F.col(c) for c in ["offset", *schemas.MESSAGE_COLUMNS]])
-    return (
-        decoded.groupBy("landing_key")
-        .agg(F.max_by(payload, F.col("offset")).alias("__kept"))
-        .select("landing_key", "__kept.*")
-    )
+    """The landed state of decoded topic records: per landing key, the greatest offset's message."""
+    return dedupe_landing(decoded.select("landing_key", "offset", *schemas.MESSAGE_COLUMNS), "offset")
 
 
 def poll_period(now: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
