@@ -110,7 +110,7 @@ def previous_in_order(
     landing in one task. The previous row is taken within each range; the
     first row of a range takes the last row of the preceding non-empty range
     when it has the same key, from a table with one row per range (bounded by
-    the partition count, so it is broadcast). ``order`` must be total over the
+    the partition count, so it is broadcast to every row). ``order`` must be total over the
     rows (collapse identical rows first), and NULL keys form a key of their own.
     """
     spark = df.sparkSession
@@ -138,14 +138,13 @@ def previous_in_order(
     carried = boundaries.select(
         "__part", F.lag("__last").over(Window.orderBy("__part")).alias("__before")
     )
-    firsts = stepped.where(F.col("__first")).join(F.broadcast(carried), "__part", "left")
+    linked = stepped.join(F.broadcast(carried), "__part", "left")
     carried_same = None
     for k in key:
         term = F.col(k).eqNullSafe(F.col(f"__before.{k}"))
         carried_same = term if carried_same is None else carried_same & term
-    firsts = firsts.withColumn("__prev", F.when(carried_same, F.col(f"__before.{value}"))).drop("__before")
-    rest = stepped.where(~F.col("__first"))
-    return firsts.unionByName(rest).drop("__part", "__mono", "__first")
+    previous = F.when(F.col("__first"), F.when(carried_same, F.col(f"__before.{value}"))).otherwise(F.col("__prev"))
+    return linked.withColumn("__prev", previous).drop("__part", "__mono", "__first", "__before")
 
 
 # Largest number of copies one expanded row may stand for before it is split
