@@ -143,7 +143,8 @@ def previous_in_order(
     for k in key:
         term = F.col(k).eqNullSafe(F.col(f"__before.{k}"))
         carried_same = term if carried_same is None else carried_same & term
-    previous = F.when(F.col("__first"), F.when(carried_same, F.col(f"__before.{value}"))).otherwise(F.col("__prev"))
+    carried_value = F.when(carried_same, F.col(f"__before.{value}"))
+    previous = F.when(F.col("__first"), carried_value).otherwise(F.col("__prev"))
     return linked.withColumn("__prev", previous).drop("__part", "__mono", "__first", "__before")
 
 
@@ -179,7 +180,8 @@ def _merge(kind: str, a: Column, b: Column) -> Column:
         return F.least(a, b)
     if kind == "max":
         return F.greatest(a, b)
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    both_missing = a.isNull() & b.isNull()
+    return F.when(both_missing, F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
 def prefix_in_order(
@@ -212,7 +214,8 @@ def prefix_in_order(
 
     earlier = Window.partitionBy("__part", *key).orderBy("__mono").rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.select(
-        "*", *[_COMBINE[kind](f"__m_{name}").over(earlier).alias(f"__w_{name}") for name, (kind, _) in measures.items()]
+        "*",
+        *[_COMBINE[kind](f"__m_{name}").over(earlier).alias(f"__w_{name}") for name, (kind, _) in measures.items()],
     )
 
     per_key = ranged.groupBy("__part", *key).agg(
@@ -228,16 +231,21 @@ def prefix_in_order(
         F.count(F.lit(1)).alias("__keys"),
     )
     by_range = Window.orderBy("__part")
-    flagged = ranges.withColumn(
-        "__continues",
-        (F.col("__keys") == 1) & F.coalesce(F.lag("__last.k").over(by_range).eqNullSafe(F.col("__last.k")), F.lit(False)),
-    ).withColumn("__run", F.sum(F.when(F.col("__continues"), 0).otherwise(1)).over(by_range.rowsBetween(Window.unboundedPreceding, 0)))
+    same_as_before = F.lag("__last.k").over(by_range).eqNullSafe(F.col("__last.k"))
+    continues_run = (F.col("__keys") == 1) & F.coalesce(same_as_before, F.lit(False))
+    run_start = F.when(F.col("__continues"), 0).otherwise(1)
+    flagged = ranges.withColumn("__continues", continues_run).withColumn(
+        "__run", F.sum(run_start).over(by_range.rowsBetween(Window.unboundedPreceding, 0))
+    )
     run_so_far = Window.partitionBy("__run").orderBy("__part").rowsBetween(Window.unboundedPreceding, 0)
     accumulated = flagged.select(
         "__part",
         "__first_key",
         "__last",
-        *[_COMBINE[kind](f"__last.__t_{name}").over(run_so_far).alias(f"__r_{name}") for name, (kind, _) in measures.items()],
+        *[
+            _COMBINE[kind](f"__last.__t_{name}").over(run_so_far).alias(f"__r_{name}")
+            for name, (kind, _) in measures.items()
+        ],
     )
     carry = accumulated.select(
         "__part",

@@ -67,7 +67,9 @@ def read_serving(spark: SparkSession, table: str, url: str | None = None, proper
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
-def publish_star(spark: SparkSession, dim: DataFrame, fact: DataFrame, database: str, location: str | None = None) -> None:
+def publish_star(
+    spark: SparkSession, dim: DataFrame, fact: DataFrame, database: str, location: str | None = None
+) -> None:
     """Create the serving tables if needed and replace their rows with the new star schema."""
     ensure_serving_tables(spark, database, location)
     publish_table(schemas.conform(dim, "resources"), f"`{database}`.`{RESOURCES}`")

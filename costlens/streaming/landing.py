@@ -20,12 +20,16 @@ from costlens.sources import files
 from costlens.sources.messages import decode_object
 
 
-def read_landing_stream(spark: SparkSession, inbound: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing_stream(
+    spark: SparkSession, inbound: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the top-level ``*.json`` files of the landing folder, one row per file."""
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(files.top_level_json(inbound)).select(F.input_file_name().alias("path"), F.col("value").alias("body"))
+    raw = reader.load(files.top_level_json(inbound)).select(
+        F.input_file_name().alias("path"), F.col("value").alias("body")
+    )
     fields = decode_object(F.col("body"))
     return raw.where(F.length("body") > 0).select(
         "path", fields["valid"].alias("parsed"), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS]
