@@ -60,11 +60,28 @@ def publish_table(df: DataFrame, table: str, url: str | None = None, properties:
         df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=properties or {})
 
 
-def read_serving(spark: SparkSession, table: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
-    """Read a whole serving table or view."""
+def read_serving(
+    spark: SparkSession,
+    table: str,
+    url: str | None = None,
+    properties: dict | None = None,
+    id_bounds: tuple[int, int] | None = None,
+    partitions: int = 16,
+) -> DataFrame:
+    """Read a whole serving table or view.
+
+    Over JDBC, ``id_bounds`` (lowest and highest ``Id``) splits the read into
+    ``partitions`` ranges of ``Id`` read in parallel; rows outside the bounds
+    still land in the first or last range.
+    """
     if url is None:
         return spark.table(table)
-    return spark.read.jdbc(url, table, properties=properties or {})
+    if id_bounds is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    low, high = id_bounds
+    return spark.read.jdbc(
+        url, table, column="Id", lowerBound=low, upperBound=high, numPartitions=partitions, properties=properties or {}
+    )
 
 
 def publish_star(
