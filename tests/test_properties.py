@@ -155,3 +155,23 @@ def test_backtest_on_a_hot_key_matches_its_sql(spark):
     con.executemany("INSERT INTO cost_fact VALUES (?, ?, ?, ?, ?)", rows)
     expected = con.execute(reference_sql()["forecast_backtest"]).fetchall()
     assert not diff_rows(got, expected, rel=1e-6)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 10**6)), min_size=1, max_size=300, unique=True),
+    st.integers(1, 17),
+)
+def test_previous_row_across_ranges_matches_brute_force(spark, rows, partitions):
+    from pyspark.sql import functions as F
+
+    from costlens.operators.keys import previous_in_order
+
+    data = [(k, t, float(t % 97)) for k, t in rows]
+    df = spark.createDataFrame(data, "k string, t long, v double")
+    got = {(r.k, r.t): r["__prev"] for r in previous_in_order(df, ["k"], [F.col("t").asc()], "v", partitions).collect()}
+    expected, last = {}, {}
+    for k, t, v in sorted(data, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+        expected[(k, t)] = last.get(k)
+        last[k] = v
+    assert got == expected
