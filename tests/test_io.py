@@ -74,3 +74,19 @@ def test_command_line_lists_every_named_job():
     from costlens.plans.sql import reference_sql
 
     assert set(reference_sql()) <= set(named_jobs())
+
+
+def test_command_line_hourly_run(spark, scratch_dir, capsys):
+    from costlens.__main__ import main
+
+    inbound = os.path.join(scratch_dir, "inbound")
+    os.makedirs(inbound)
+    body = {"PreTaxCost": 1.5, "UsageDate": "2025-07-11T10:05", "ResourceGroup": "g", "ResourceId": "/s/x/vm", "Currency": "BRL"}
+    with open(os.path.join(inbound, "vm_2025_07_11_10_05.json"), "w") as out:
+        json.dump(body, out)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cli_test LOCATION '{os.path.join(scratch_dir, 'db')}'")
+    main(["hourly", "--landing", inbound, "--root", os.path.join(scratch_dir, "lake"), "--database", "cli_test",
+          "--date", "2025-07-11", "--now", "2025-07-11 12:00:00"])
+    shown = capsys.readouterr().out
+    assert "bronze_appended" in shown and "published_costresources" in shown
+    assert spark.table("cli_test.costresources").count() == 1
