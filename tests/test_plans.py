@@ -119,3 +119,21 @@ def test_bronze_append_reads_only_the_ingest_partition(spark, scratch_dir):
     plan = plan_of(stages.bronze(golden_bronze(spark).drop("data_ref"), stored, "2025-07-12"))
     partition_filters = [p.split("]")[0] for p in plan.split("PartitionFilters: [")[1:]]
     assert any("2025-07-12" in p for p in partition_filters)
+
+
+def test_forecast_job_count_does_not_grow_with_resources(spark):
+    import datetime as dt
+
+    from tests.builders import fact
+
+    base = dt.datetime(2025, 7, 1)
+
+    def jobs_for(resources: int) -> int:
+        rows = [(i, float(k), None, None, base + dt.timedelta(hours=k)) for i in range(resources) for k in range(3)]
+        group = f"forecast-{resources}"
+        spark.sparkContext.setJobGroup(group, group)
+        fc.forecast_next(fact(spark, rows), ["Id"]).collect()
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(5) == jobs_for(500)
