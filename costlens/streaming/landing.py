@@ -65,15 +65,20 @@ def stream_bronze(
     quarantine_path: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
-) -> None:
-    """Run the ingest once over every landing file not processed yet, then stop."""
+    every: str | None = None,
+):
+    """Ingest every landing file not processed yet.
+
+    By default the run drains what is there and stops. With ``every`` (for
+    example ``"5 minutes"``) the query keeps running on that trigger and is
+    returned to the caller, who stops it; ``on`` is then fixed for its life.
+    """
     stream = read_landing_stream(spark, inbound, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(
-            lambda batch, _: ingest_batch(batch, bronze_path, on, quarantine_path, fmt)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, _: ingest_batch(batch, bronze_path, on, quarantine_path, fmt)
+    ).option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None

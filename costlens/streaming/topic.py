@@ -85,16 +85,25 @@ def land_batch(batch: DataFrame, landing_path: str, quarantine_path: str | None
 
 
 def drain_to_landing(
-    records: DataFrame, landing_path: str, checkpoint: str, quarantine_path: str | None = None
-) -> None:
-    """Run the consumer once: drain the available backlog into the landing folder and stop."""
-    query = (
-        records.writeStream.foreachBatch(lambda batch, _: land_batch(batch, landing_path, quarantine_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    records: DataFrame,
+    landing_path: str,
+    checkpoint: str,
+    quarantine_path: str | None = None,
+    every: str | None = None,
+):
+    """Run the consumer: drain the available backlog into the landing folder and stop.
+
+    With ``every`` (for example ``"5 minutes"``) the query keeps running on
+    that trigger and is returned to the caller, who stops it.
+    """
+    writer = records.writeStream.foreachBatch(
+        lambda batch, _: land_batch(batch, landing_path, quarantine_path)
+    ).option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:

@@ -113,3 +113,16 @@ def test_replayed_drain_batch_leaves_the_landing_state_unchanged(spark, scratch_
     topic.drain_to_landing(topic.read_topic_segments(spark, segments, 1), land, cp)
     assert os.path.exists(os.path.join(cp, "commits", last))
     assert not diff_rows(topic.read_landed(spark, land).collect(), before)
+
+
+def test_continuous_landing_ingest_picks_up_new_files(spark, scratch_dir):
+    inbound, bronze_path, cp = (os.path.join(scratch_dir, n) for n in ("inbound", "bronze", "cp"))
+    os.makedirs(inbound)
+    query = landing.stream_bronze(spark, inbound, bronze_path, cp, "2025-07-11", every="1 second")
+    try:
+        with open(os.path.join(inbound, "vm1.json"), "w") as out:
+            out.write(BODY.format(cost=1.0, minute=1, name="vm1"))
+        query.processAllAvailable()
+        assert files.read_layer(spark, bronze_path, schemas.BRONZE).count() == 1
+    finally:
+        query.stop()
