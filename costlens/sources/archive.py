@@ -14,7 +14,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(schemas.ARCHIVE)
         .json(path)
-        .withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+        .withColumn("file_name", F.col("_metadata.file_name"))
     )
 
 

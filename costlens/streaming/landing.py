@@ -28,7 +28,7 @@ def read_landing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(files.top_level_json(inbound)).select(
-        F.input_file_name().alias("path"), F.col("value").alias("body")
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )
     fields = decode_object(F.col("body"))
     return raw.where(F.length("body") > 0).select(
