@@ -66,3 +66,28 @@ def test_group_totals_equal_event_sums(spark, scale, rows):
     for group, total in expected.items():
         assert got[group] == pytest.approx(total, abs=0.01 * 60)
         assert got[group] == pytest.approx(FEED_TOTALS[scale][group], abs=0.005)
+
+
+# Feed figures: rows in the latest ingest date, names in it, active names,
+# silver rows over the latest date and over all dates.
+FEED_COUNTS = {
+    "sf0.001": (30, 14, 5, 39, 783),
+    "sf0.01": (258, 133, 64, 327, 7763),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_silver_counts_on_the_feed(spark, scale):
+    from costlens.operators import series
+
+    feed = events_feed(spark, os.path.join(data_root(), scale))
+    latest = series.latest_partition(feed)
+    obs = series.typed_observations(latest)
+    counts = (
+        latest.count(),
+        obs.select("ResourceName").distinct().count(),
+        series.active_resources(obs).count(),
+        stages.silver(feed, scope="latest").count(),
+        stages.silver(feed, scope="all").count(),
+    )
+    assert counts == FEED_COUNTS[scale]
