@@ -46,10 +46,11 @@ def events_feed(spark, data_dir):
 FEED_TOTALS = {
     "sf0.001": {"rg-0": 9878.34, "rg-1": 8297.61, "rg-2": 10554.59, "rg-3": 10228.49, "rg-4": 11091.16},
     "sf0.01": {"rg-0": 99798.42, "rg-1": 96792.04, "rg-2": 98221.48, "rg-3": 102738.65, "rg-4": 98755.98},
+    "sf0.1": {"rg-0": 996144.84, "rg-1": 1005139.18, "rg-2": 985771.13, "rg-3": 1003461.11, "rg-4": 996314.57},
 }
 
 
-@pytest.mark.parametrize("scale, rows", [("sf0.001", 773), ("sf0.01", 7677)])
+@pytest.mark.parametrize("scale, rows", [("sf0.001", 773), ("sf0.01", 7677), ("sf0.1", 76658)])
 def test_group_totals_equal_event_sums(spark, scale, rows):
     data_dir = os.path.join(data_root(), scale)
     feed = events_feed(spark, data_dir)
@@ -73,10 +74,11 @@ def test_group_totals_equal_event_sums(spark, scale, rows):
 FEED_COUNTS = {
     "sf0.001": (30, 14, 5, 39, 783),
     "sf0.01": (258, 133, 64, 327, 7763),
+    "sf0.1": (2572, 1344, 639, 3277, 77519),
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_silver_counts_on_the_feed(spark, scale):
     from costlens.operators import series
 
