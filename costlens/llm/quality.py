@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 # Lowest mean log ratio of a document that is kept.
-MIN_SCORE = -0.05
+MIN_SCORE = -0.085
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
