@@ -5,9 +5,6 @@ Each function takes (spark, data_dir), reads whole tables and returns the full r
 
 from __future__ import annotations
 
-import hashlib
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +84,11 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once text repeated from earlier ones is cut, as sizes and a digest."""
-
-    @F.pandas_udf("string")
-    def digest(rest: pd.Series) -> pd.Series:
-        return rest.map(lambda b: hashlib.sha256(b).hexdigest())
-
     left = suffixes.without_repeats(_table(spark, data_dir, "documents"))
     return left.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("rest")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
-        digest("rest").alias("kept_sha256"),
+        F.sha2("rest", 256).alias("kept_sha256"),
     )

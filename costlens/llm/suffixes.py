@@ -1,11 +1,11 @@
 """Text that repeats across documents, found with a distributed sparse suffix array.
 
 Only suffixes at anchors are sorted: of every string of the searched length,
-the 16-byte piece with the smallest hash is its anchor, so equal strings have
-their anchor at the same place and about one position in eighteen is one. A
+the 12-byte piece with the smallest hash is its anchor, so equal strings have
+their anchor at the same place and about one position in twenty is one. A
 suffix carries the bytes around its anchor that strings with this anchor can
 cover. Splitters sampled from the corpus range-partition suffixes by their
-leading 16 bytes; each bucket is sorted by multikey quicksort and neighbours
+leading 12 bytes; each bucket is sorted by multikey quicksort and neighbours
 are compared. Suffixes with equal leading bytes never lie in different
 buckets, so neighbours across a boundary share less than an anchor and no
 match is lost there.
@@ -21,14 +21,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-_ANCHOR = 16
-# Bytes of text whose suffixes are prepared together, and bytes of text a bucket stands for.
-_CHUNK = 6 << 20
-BUCKET_BYTES = 8 << 20
+_ANCHOR = 12
+# Bytes of text whose suffixes are prepared together, bytes whose anchors are, and rows whose bytes are copied together.
+_CHUNK, _PART, _ROWS = 6 << 20, 1 << 20, 1 << 15
+# Bytes of text a bucket stands for.
+BUCKET_BYTES = 6 << 20
 # Documents that splitters are drawn from, and suffixes taken of each.
 _SAMPLED, _PER_SAMPLED = 2000, 64
 _SPAN = "doc_id long, version int, start long, stop long"
@@ -45,30 +46,40 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lengt
     ``data`` holds texts one after another and 16 spare bytes; strings lie within one text.
     """
     n = len(data) - _ANCHOR
-    if n < length:
-        return (np.empty(0, np.int64),) * 3
+    width = length - _ANCHOR + 1
+    inside = np.zeros(n + 1, dtype=np.int8)
+    some = sizes >= length
+    inside[starts[some]] += 1
+    np.add.at(inside, (starts + sizes - length + 1)[some], np.int8(-1))
+    inside = np.cumsum(inside, dtype=np.int8)[:n] > 0
+    ahead = np.zeros(n, dtype=np.uint8)
+    for lo in range(0, n - width + 1, _PART):
+        ahead_here = _anchors_ahead(data[lo : lo + _PART + length + _ANCHOR], width)[:_PART]
+        ahead[lo : lo + len(ahead_here)] = ahead_here
+    new = inside.copy()
+    new[1:] &= ~inside[:-1] | (ahead[1:] + np.uint8(1) != ahead[:-1])
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | new[1:]
+    first = np.flatnonzero(new)
+    return first, np.flatnonzero(last) - first + 1, first + ahead[first]
+
+
+def _anchors_ahead(data: np.ndarray, width: int) -> np.ndarray:
+    """How far ahead of each position the anchor lies among the next ``width`` places."""
+    n = len(data) - _ANCHOR
     h = _words(data, n) * np.uint64(0x9E3779B97F4A7C15)
     h ^= h >> np.uint64(32)
-    h += _words(data[8:], n) * np.uint64(0xC2B2AE3D27D4EB4F)
+    h += _words(data[_ANCHOR - 8 :], n) * np.uint64(0xC2B2AE3D27D4EB4F)
     h ^= h >> np.uint64(29)
     h *= np.uint64(0xBF58476D1CE4E5B9)
-    least = (h >> np.uint64(28) << np.uint64(28)) | np.arange(n, dtype=np.uint64)  # the first of equal hashes counts
-    width, have = length - _ANCHOR + 1, 1
+    places = np.arange(n, dtype=np.uint64)
+    least = (h >> np.uint64(24) << np.uint64(24)) | places  # the first of equal hashes counts
+    have = 1
     while have < width:
         step = min(have, width - have)
         least = np.minimum(least[:-step], least[step:])
         have += step
-    anchor = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
-    inside = np.zeros(n + 1, dtype=np.int32)
-    some = sizes >= length
-    np.add.at(inside, starts[some], 1)
-    np.add.at(inside, (starts + sizes - length + 1)[some], -1)
-    at = np.flatnonzero(np.cumsum(inside)[: len(anchor)] > 0)
-    if not len(at):
-        return (np.empty(0, np.int64),) * 3
-    own = anchor[at]
-    new = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)])
-    return at[new], np.diff(np.r_[new, len(at)]), own[new]
+    return ((least & np.uint64((1 << 24) - 1)) - places[: len(least)]).astype(np.uint8)
 
 
 def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
@@ -111,6 +122,17 @@ def _labels(order: np.ndarray, new: np.ndarray) -> np.ndarray:
     return out
 
 
+def _taken(around: np.ndarray, origin: np.ndarray, steps: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Bytes of each row at ``steps`` from its origin; zero outside the row's first ``size``."""
+    out = np.empty((len(around), len(steps)), dtype=np.uint8)
+    for lo in range(0, len(around), _ROWS):
+        hi = lo + _ROWS
+        at = origin[lo:hi, None] + steps
+        inside = (at >= 0) & (at < size[lo:hi, None])
+        out[lo:hi] = np.take_along_axis(around[lo:hi], np.where(inside, at, 0), 1) * inside
+    return out
+
+
 def repeated_strings(around: np.ndarray, before: np.ndarray, count: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Which strings also start in a document with a smaller id: (row, first, stop) ranges of the row's strings.
 
@@ -118,11 +140,7 @@ def repeated_strings(around: np.ndarray, before: np.ndarray, count: np.ndarray,
     anchor, and ``around`` holds the bytes from there to the end of the last.
     """
     room = length - _ANCHOR
-    padded = np.zeros((len(around), around.shape[1] + 1), dtype=np.uint8)
-    padded[:, :-1] = around
-    ahead = before[:, None] + np.arange(-(-length // 8) * 8)
-    after = np.take_along_axis(padded, np.minimum(ahead, around.shape[1]), 1)
-    after[np.arange(after.shape[1]) >= (count - 1 + length - before)[:, None]] = 0
+    after = _taken(around, before, np.arange(-(-length // 8) * 8), count - 1 + length)
     order, shared = _sorted(after)
     near = np.zeros(len(order), dtype=bool)
     near[1:] = shared[1:] >= _ANCHOR
@@ -131,9 +149,8 @@ def repeated_strings(around: np.ndarray, before: np.ndarray, count: np.ndarray,
     if not len(rows):
         return (np.empty(0, np.int64),) * 3
     rows.sort()
-    after, before, count, doc, padded = after[rows], before[rows], count[rows], doc[rows], padded[rows]
-    back = before[:, None] - 1 - np.arange(-(-room // 8) * 8)
-    behind = np.where(back >= 0, np.take_along_axis(padded, np.maximum(back, 0), 1), 0).astype(np.uint8)
+    after, before, count, doc = after[rows], before[rows], count[rows], doc[rows]
+    behind = _taken(around[rows], before, -1 - np.arange(-(-room // 8) * 8), before)
     (order, shared), (order_b, shared_b) = _sorted(after), _sorted(behind)
 
     # Equal suffixes: all but those of the smallest document repeat whole, one stands for the rest.
@@ -177,6 +194,11 @@ def _merged(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.groupby(run).agg({"doc_id": "first", "version": "first", "start": "first", "stop": "max"})
 
 
+def _version() -> Column:
+    """Two bytes of a hash of the text, which tell rows apart that share an id."""
+    return F.hash("text").bitwiseAND(0xFFFF)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Byte ranges that a string of ``length`` bytes covers which also starts in a document with a smaller id.
 
@@ -184,9 +206,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BU
     hash that tells texts with the same id apart), ``start`` and ``stop``;
     ranges of a document may touch or overlap. Rows without an id have no order and take no part.
     """
-    if not _ANCHOR < length <= 200:
-        raise ValueError(f"length must be over {_ANCHOR} and at most 200 bytes")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text").where(
+    if not _ANCHOR < length <= 128:
+        raise ValueError(f"length must be over {_ANCHOR} and at most 128 bytes")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), "text").where(
         "doc_id IS NOT NULL AND text IS NOT NULL"
     )
     n_docs, total = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -243,7 +265,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BU
                 used, own = np.unique(text[at], return_inverse=True)
                 inner = np.repeat(first[at] - np.r_[0, np.cumsum(reach[at])[:-1]], reach[at]) + np.arange(reach[at].sum())
                 parts = (
-                    np.array([len(at), len(used)], "<i8"), ids[used].astype("<i8"), versions[used].astype("<i8"),
+                    np.array([len(at), len(used)], "<i8"), np.diff(ids[used], prepend=0).astype("<i8"), versions[used].astype("<u2"),
                     own.astype("<u4"), (first[at] - starts[text[at]] + froms[text[at]]).astype("<i8"),
                     count[at].astype("u1"), (anchor[at] - first[at]).astype("u1"), data[inner],
                 )
@@ -267,7 +289,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BU
                 at += out.nbytes
                 return out
 
-            ids, versions, own, starts = take("<i8", m), take("<i8", m), take("<u4", n), take("<i8", n)
+            ids, versions, own, starts = np.cumsum(take("<i8", m)), take("<u2", m).astype(np.int64), take("<u4", n), take("<i8", n)
             c, b = take("u1", n).astype(np.int64), take("u1", n).astype(np.int64)
             reach = c - 1 + length
             texts = np.zeros((n, most), dtype=np.uint8)
@@ -326,14 +348,22 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = repeated_spans(docs, length).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("s"))
     found = found.withColumnsRenamed({"doc_id": "d", "version": "v"})
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("version"))
+
+    @F.pandas_udf("binary")
+    def small(texts: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor(3)
+        return texts.map(lambda t: pack.compress(t.encode("utf-8", "surrogatepass") if t else b""))
+
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), small("text").alias("text")
+    )
     matched = rows.join(found, (F.col("doc_id") == F.col("d")) & (F.col("version") == F.col("v")), "left")
 
     @F.pandas_udf("rest binary, n_bytes long, spans array<struct<start: long, stop: long>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        out = []
+        out, unpack = [], zstandard.ZstdDecompressor()
         for text, own in zip(texts, spans, strict=True):
-            data = text.encode("utf-8", "surrogatepass") if text else b""
+            data = unpack.decompress(text)
             joined: list[list[int]] = []
             for a, b in sorted((s["start"], s["stop"]) for s in own) if own is not None else ():
                 if joined and a <= joined[-1][1]:
