@@ -80,7 +80,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> D
     ``trusted`` if their ``doc_id`` is in that table.
     """
     ids = trusted.select(F.col("doc_id").alias("t")).where(F.col("t").isNotNull()).distinct()
-    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("t"), "left")
+    # Trusted documents grow with the corpus, so they are matched by a shuffle at every size.
+    marked = docs.select("doc_id", "text").join(ids.hint("merge"), F.col("doc_id") == F.col("t"), "left")
     spread = marked.select(F.col("t").isNotNull().cast("long").alias("t"), words_of(F.col("text")).alias("w"))
     grams = spread.select("t", F.explode(F.transform(F.array("w"), lambda w: features_of(w, buckets))[0]).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("every"), F.sum("t").alias("good"))
