@@ -20,6 +20,7 @@ MINUTE_FORMAT = "yyyy-MM-dd'T'HH:mm"
 # '/resourcegroups' (case-sensitive), and the segment after the first
 # '/providers/' that is followed by another '/'.
 SUBSCRIPTION_PATTERN = r"/subscriptions/([^/]+)/resourcegroups"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 PROVIDER_PATTERN = r"/providers/([^/]+)/"
 
 
@@ -49,13 +50,18 @@ def next_midnight(c: Column | str) -> Column:
 
 def yyyymmdd_to_date(c: Column | str) -> Column:
     """An integer or text day ``yyyyMMdd`` as a date; NULL if it is not a valid day."""
-    text = F.lpad(_col(c).cast("string"), 8, "0")
+    text = _col(c).cast("string")
     return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Text or number as a double (decimal or exponent text); NULL if not a number."""
-    return _col(c).cast("string").try_cast("double")
+    """Text or number as a double (decimal or exponent text); NULL if not a number.
+
+    Forms that only a programming language reads as numbers (``1d``, ``0x1p3``,
+    ``NaN``, ``Infinity``) are not numbers.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def resource_name(resource_id: Column | str) -> Column:

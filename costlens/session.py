@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Times are stored and reported in UTC; adaptive
@@ -15,6 +17,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Target bytes per scan split and per shuffle partition.
@@ -25,10 +28,10 @@ def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict
     """Scan and shuffle settings for a job reading ``input_bytes``.
 
     The initial shuffle width gives each partition about ``partition_bytes``
-    of input (between 200 and 200,000 partitions); adaptive execution then
+    of input (at least 200 partitions); adaptive execution then
     coalesces partitions that turn out small, so the width is an upper bound.
     """
-    width = min(200_000, max(200, -(-input_bytes // partition_bytes)))
+    width = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(width),
@@ -68,11 +71,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is configured.
+    """Materialise ``df`` in the shared checkpoint folder.
 
-    A reliable checkpoint survives lost executors; without a configured
-    folder the plan is returned unchanged and Spark recomputes it on demand.
+    A reliable checkpoint survives lost executors, and everything read from it
+    sees the same rows in the same partitions. Where no folder is configured,
+    as in a local session, a new temporary one is used.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        df.sparkSession.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="costlens-checkpoints-"))
     return df.checkpoint(eager=True)

@@ -24,17 +24,23 @@ def _field_type(v: Column, field: str) -> Column:
 def decode_object(text: Column) -> dict[str, Column]:
     """Column expressions for ``valid`` and the five message fields of JSON text.
 
-    ``valid`` is true when the text is one JSON object; otherwise every field
-    is NULL.
+    ``valid`` is true when the text is one JSON object and nothing more;
+    otherwise every field is NULL. The parser stops after the first value, so
+    the text is parsed as the first item of a list whose second, a checksum
+    of the text, has to follow right after it. An object that repeats a key is not valid: which value counts
+    would be a guess.
     """
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    mark = F.crc32(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    ends = F.try_variant_get(listed, "$[1]", "long") == mark
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & ends, F.lit(False))
     cost_type = _field_type(v, "PreTaxCost")
     out = {
         "valid": is_object,
         "PreTaxCost": F.when(
-            is_object & (cost_type != "BOOLEAN"), F.try_variant_get(v, "$.PreTaxCost", "double")
-        ),
+            is_object & (cost_type == "STRING"), C.lenient_double(F.try_variant_get(v, "$.PreTaxCost", "string"))
+        ).when(is_object & (cost_type != "BOOLEAN"), F.try_variant_get(v, "$.PreTaxCost", "double")),
     }
     for field in TEXT_FIELDS:
         out[field] = F.when(
@@ -49,17 +55,19 @@ def utf8_text(binary: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decode_topic(records: DataFrame) -> DataFrame:
+def decode_topic(records: DataFrame, *keep: str) -> DataFrame:
     """Decode topic records (``offset``, ``timestamp``, binary ``value``) into message columns.
 
     Works on batch and streaming DataFrames with the columns of a topic source.
     Records that are not one JSON object keep their offset with ``valid``
-    false and NULL fields; resent records stay separate rows.
+    false and NULL fields; resent records stay separate rows. Columns named in
+    ``keep`` are passed on.
     """
     fields = decode_object(utf8_text(F.col("value")))
     return records.select(
         "offset",
         "timestamp",
+        *keep,
         *[e.alias(n) for n, e in fields.items()],
     )
 

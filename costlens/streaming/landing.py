@@ -23,8 +23,8 @@ from costlens.sources.messages import decode_object
 def read_landing_stream(
     spark: SparkSession, inbound: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the top-level ``*.json`` files of the landing folder, one row per file."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    """Stream the top-level ``*.json`` files of the landing folder, one row per line, as the batch job reads them."""
+    reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(files.top_level_json(inbound)).select(
@@ -32,7 +32,7 @@ def read_landing_stream(
     )
     fields = decode_object(F.col("body"))
     return raw.where(F.length("body") > 0).select(
-        "path", fields["valid"].alias("parsed"), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS]
+        "path", "body", fields["valid"].alias("parsed"), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS]
     )
 
 
@@ -43,14 +43,14 @@ def ingest_batch(
     quarantine_path: str | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Append one micro-batch's new rows to bronze; unparsed files go to the quarantine.
+    """Append one micro-batch's new rows to bronze; unparsed lines go to the quarantine with their text.
 
     The stored rows are listed when the batch starts, so the append never
     reads its own output, and a replayed batch finds its rows already stored.
     """
     spark = batch.sparkSession
     if quarantine_path is not None:
-        batch.where(~F.col("parsed")).select("path").write.mode("append").json(quarantine_path)
+        batch.where(~F.col("parsed")).select("path", "body").write.mode("append").json(quarantine_path)
     stored = files.read_layer(spark, bronze_path, schemas.BRONZE, fmt)
     new = stages.bronze(batch.where(F.col("parsed")), stored, on)
     files.append_layer(new, bronze_path, fmt)

@@ -73,15 +73,14 @@ def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:
 
 def land_batch(batch: DataFrame, landing_path: str, quarantine_path: str | None = None) -> None:
     """Land one micro-batch: decode, keep the latest record per landing key, append as JSON."""
-    decoded = decode_topic(batch)
+    decoded = decode_topic(batch, "value")
     landed = latest_per_landing_key(with_landing_key(decoded)).select(*LANDED.names)
     landed.write.mode("append").json(landing_path)
     if quarantine_path is not None:
         unlandable = decoded.where(
             ~F.col("valid") | F.col("UsageDate").isNull() | F.col("ResourceId").isNull()
-        ).select("offset", "timestamp")
-        bad = quarantine_topic(batch).select("offset", "timestamp", F.base64("value").alias("value_base64"))
-        unlandable.join(bad, ["offset", "timestamp"], "left").write.mode("append").json(quarantine_path)
+        )
+        unlandable.select("offset", "timestamp", F.base64("value").alias("value_base64")).write.mode("append").json(quarantine_path)
 
 
 def drain_to_landing(
