@@ -28,7 +28,7 @@ _HELD_GRAMS = 1 << 20
 def ngrams(text: str) -> np.ndarray:
     """Codes of the 1- to 3-grams of the letters in ``text`` (21 bits a character), empty without letters."""
     words = _BETWEEN.sub(" ", text.lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):  # signs such as a half count as parts of words, but are no letters
         return np.empty(0, dtype=np.uint64)
     c = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
     two = c[:-1] << np.uint64(21) | c[1:]

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 VECTORS_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 1024
 _LEAF = 128
-# Rounding error that distances of unit vectors may carry.
-_SLACK = 1e-9
+# Rounding error that distances of unit vectors may carry: the root of what their cosine may.
+_SLACK = 1e-7
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, k: int) -> dict:
@@ -51,7 +51,8 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, k: int) -> dict:
 def search_tree(tree: dict, ids: np.ndarray, vectors: np.ndarray, k: int, factor: float) -> pd.DataFrame:
     """(``query_id``, ``vec_id``, ``score``): up to ``k`` nearest of the tree for each query, its own id left out."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    far = np.full((len(ids), k), np.inf)
+    square, squares = (np.einsum("ij,ij->i", v, v) for v in (vectors, tree["vectors"]))
+    score = np.full((len(ids), k), -np.inf)
     best = np.full((len(ids), k), -1)
 
     def visit(node: tuple, at: np.ndarray) -> None:
@@ -59,27 +60,27 @@ def search_tree(tree: dict, ids: np.ndarray, vectors: np.ndarray, k: int, factor
             return
         if len(node) == 1:
             rows = node[0]
-            apart = np.sqrt(np.maximum(0, 2 - 2 * unit[at] @ tree["unit"][rows].T)).round(12)
-            apart[tree["ids"][rows][None, :] == ids[at][:, None]] = np.inf
-            apart = np.hstack([far[at], apart])
+            # Sums in a fixed order, unlike a matrix product, give equal vectors equal scores.
+            near = np.einsum("id,jd->ij", vectors[at], tree["vectors"][rows]) / np.sqrt(square[at, None] * squares[rows])
+            near[tree["ids"][rows][None, :] == ids[at][:, None]] = -np.inf
+            near = np.hstack([score[at], near])
             found = np.hstack([best[at], np.broadcast_to(rows, (len(at), len(rows)))])
-            order = np.lexsort((tree["ids"][found], apart), axis=1)[:, :k]
-            far[at], best[at] = np.take_along_axis(apart, order, 1), np.take_along_axis(found, order, 1)
+            order = np.lexsort((tree["ids"][found], -near), axis=1)[:, :k]
+            score[at], best[at] = np.take_along_axis(near, order, 1), np.take_along_axis(found, order, 1)
             return
         point, split, inside, outside = node
         away = np.linalg.norm(unit[at] - point, axis=1)
         near = away <= split
         visit(inside, at[near])
         visit(outside, at[~near])
-        crosses = np.abs(away - split) <= factor * far[at, -1] + _SLACK
+        far = np.sqrt(np.maximum(0, 2 - 2 * score[at, -1]))
+        crosses = np.abs(away - split) <= factor * far + _SLACK
         visit(outside, at[near & crosses])
         visit(inside, at[~near & crosses])
 
     visit(tree["root"], np.arange(len(ids)))
-    q, nth = np.nonzero(np.isfinite(far))
-    mine, theirs = vectors[q], tree["vectors"][best[q, nth]]
-    score = (mine * theirs).sum(axis=1) / np.sqrt((mine * mine).sum(axis=1) * (theirs * theirs).sum(axis=1))
-    return pd.DataFrame({"query_id": ids[q], "vec_id": tree["ids"][best[q, nth]], "score": score})
+    q, nth = np.nonzero(np.isfinite(score))
+    return pd.DataFrame({"query_id": ids[q], "vec_id": tree["ids"][best[q, nth]], "score": score[q, nth]})
 
 
 def _packed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -125,6 +125,18 @@ def test_exact_search_equals_all_pairs(spark, monkeypatch):
     assert vptree.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_of_many_equal_vectors_the_smallest_ids_rank_first(spark):
+    rng = np.random.default_rng(5)
+    same = rng.normal(size=33)
+    vectors = [same if i % 3 else rng.normal(size=33) for i in range(900)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vptree.nearest(table.where("vec_id % 50 = 1"), table, k=5).orderBy("query_id", "rank").collect()
+    copies = [i for i in range(900) if i % 3]
+    for q in range(1, 900, 50):
+        if q % 3:
+            assert [r.vec_id for r in got if r.query_id == q] == [i for i in copies if i != q][:5]
+
+
 def test_page_text_is_the_article_of_the_host_template(spark):
     def page(body):
         return (

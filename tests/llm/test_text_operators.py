@@ -41,6 +41,11 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert (got.iloc[known:, 2] == "und").sum() == len(none)
 
 
+def test_signs_and_numbers_are_no_letters():
+    assert not len(language.ngrams("½ ² 12 _ ..."))
+    assert len(language.ngrams("½ a"))
+
+
 def test_without_labels_the_language_is_unknown(spark):
     learned = language.learn_profiles(spark.createDataFrame([], "text string, lang string"))
     assert frame(spark, ["the house"]).select(language.language_of(F.col("text"), learned)["lang"]).first()[0] == "und"
