@@ -32,6 +32,8 @@ _CHUNK, _PART, _ROWS = 6 << 20, 1 << 20, 1 << 15
 BUCKET_BYTES = 6 << 20
 # Documents that splitters are drawn from, and suffixes taken of each.
 _SAMPLED, _PER_SAMPLED = 2000, 64
+# Compression of what is shuffled; higher levels save little more.
+_LEVEL = 9
 _SPAN = "doc_id long, version int, start long, stop long"
 
 
@@ -242,7 +244,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BU
     splitters = np.unique(sample[np.arange(1, n_buckets) * len(sample) // n_buckets]) if len(sample) else sample
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(3)
+        pack = zstandard.ZstdCompressor(_LEVEL)
         for data, starts, sizes, ids, versions, froms in chunks(batches):
             first, count, anchor = anchored_runs(data, starts, sizes, length)
             if not len(first):
@@ -351,7 +353,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     @F.pandas_udf("binary")
     def small(texts: pd.Series) -> pd.Series:
-        pack = zstandard.ZstdCompressor(3)
+        pack = zstandard.ZstdCompressor(_LEVEL)
         return texts.map(lambda t: pack.compress(t.encode("utf-8", "surrogatepass") if t else b""))
 
     rows = docs.select(
