@@ -79,15 +79,13 @@ def daily_cost_query(
     Daily granularity widens the period to whole days; a re-delivered line
     (same ``line_id``) counts once.
     """
-    copies_collapsed = usage.select(
-        "line_id", "usage_start", "ResourceGroup", "ResourceId", "Currency", "PreTaxCost"
-    ).distinct()
-    lines = copies_collapsed.withColumn("__day", C.utc_day("usage_start"))
+    lines = usage.select("line_id", "usage_start", "ResourceGroup", "ResourceId", "Currency", "PreTaxCost")
+    # Bounds on the stored column itself reach the scan.
     if start is not None:
-        lines = lines.where(F.col("__day") >= F.to_date(F.lit(str(start)).cast("timestamp")))
+        lines = lines.where(F.col("usage_start") >= F.date_trunc("day", F.lit(str(start)).cast("timestamp")))
     if end is not None:
-        lines = lines.where(F.col("__day") <= F.to_date(F.lit(str(end)).cast("timestamp")))
-    return lines.groupBy(
+        lines = lines.where(F.col("usage_start") < C.next_midnight(F.lit(str(end)).cast("timestamp")))
+    return lines.distinct().withColumn("__day", C.utc_day("usage_start")).groupBy(
         F.date_format("__day", "yyyyMMdd").cast("bigint").alias("UsageDate"),
         "ResourceGroup",
         "ResourceId",

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costlens import schemas
 from costlens.functions import columns as C
@@ -49,9 +50,15 @@ def one_per_message(bronze: DataFrame) -> DataFrame:
 
 def cast_types(df: DataFrame) -> DataFrame:
     """Cost as double, poll minute as timestamp, ingest date as date; bad values become NULL."""
+    cost = F.col("PreTaxCost")
+    if df.schema["PreTaxCost"].dataType == T.DoubleType():
+        finite = ~F.isnan(cost) & (F.abs(cost) != float("inf"))
+        typed = F.when(finite, cost)
+    else:
+        typed = C.lenient_double(cost)
     return df.withColumns(
         {
-            "PreTaxCost": C.lenient_double("PreTaxCost"),
+            "PreTaxCost": typed,
             "UsageDate": C.parse_minute("UsageDate"),
             "data_ref": F.col("data_ref").try_cast("date"),
         }

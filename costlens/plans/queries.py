@@ -3,22 +3,22 @@
 Each function takes a ``SparkSession`` and the folder holding the tables
 (``bronze_store``, ``cost_fact``, ``resource_dim``, ``usage_lines``,
 ``api_responses``, ``topic_messages``, ``landing_objects``,
-``archive_lines``) and returns a lazy DataFrame; nothing runs until the caller
-acts on it. Jobs that end in a write (an append, an overwrite, a publish)
+``archive_lines``) and returns a DataFrame. Most are lazy; those that scan rows
+in order or reuse a stage store it first, which runs Spark jobs at the call. Jobs that end in a write (an append, an overwrite, a publish)
 return the rows they would write and have a separate sink function in
 ``costlens.plans.jobs``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions import columns as C
 from costlens.operators import checks, ingest, reports, series, star, usage
 from costlens.operators import forecast as fc
-from costlens.operators.keys import first_per_key, join_null_safe
+from costlens.operators.keys import first_per_key
 from costlens.plans import config, stages
 from costlens.session import cut_lineage, use_utc
 from costlens.sources import api, archive, files, messages
@@ -223,19 +223,15 @@ def group_totals_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         [*star.TRIPLE, "__day"],
         [F.col("UsageDate").desc(), F.col("PreTaxCost").desc_nulls_last()],
     )
-    per_triple = daily.groupBy(*star.TRIPLE).agg(F.sum("PreTaxCost").alias("__cost"))
-    newest = first_per_key(
-        rows,
-        ["ResourceName"],
-        [
-            F.col("UsageDate").desc(),
-            F.col("PreTaxCost").desc_nulls_last(),
-            F.col("SubscriptionId").asc_nulls_first(),
-            F.col("ResourceGroup").asc_nulls_first(),
-        ],
-    ).select(*star.TRIPLE, F.lit(True).alias("__newest"))
-    labelled = join_null_safe(per_triple, newest, star.TRIPLE, "left")
-    group = F.when(F.col("__newest"), F.col("ResourceGroup"))
+    # A triple's newest row is among its daily ones, so bronze is read once.
+    per_triple = daily.groupBy(*star.TRIPLE).agg(
+        F.sum("PreTaxCost").alias("__cost"), F.max(F.struct("UsageDate", "PreTaxCost")).alias("__last")
+    )
+    newest_first = Window.partitionBy("ResourceName").orderBy(
+        F.col("__last").desc(), F.col("SubscriptionId").asc_nulls_first(), F.col("ResourceGroup").asc_nulls_first()
+    )
+    labelled = per_triple.withColumn("__rank", F.row_number().over(newest_first))
+    group = F.when(F.col("__rank") == 1, F.col("ResourceGroup"))
     return labelled.groupBy(group.alias("resourcegroup")).agg(F.sum("__cost").alias("total_pretaxcost"))
 
 
@@ -288,6 +284,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.backtest(_fact(spark, data_dir), "Id")
 
 
+def forecast_horizon_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the 600-second forecast against the first snapshot that far ahead, per published id."""
+    return fc.horizon_check(_fact(spark, data_dir), "Id")
+
+
 def cost_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost at the global closing poll."""
     return reports.cost_by_date(_fact(spark, data_dir))

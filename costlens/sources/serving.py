@@ -2,7 +2,8 @@
 
 Tables live in the Spark catalog (or, with ``url``, in a JDBC database). A
 publish replaces every row of a table in one write and keeps the table's
-definition, so readers always see a complete load.
+definition. The two tables are replaced one after the other and ids are
+numbered anew, so reports should be read before or after a publish, not during it.
 """
 
 from __future__ import annotations
@@ -25,37 +26,66 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-# Buckets of both serving tables on Id, so report joins and per-Id windows
-# over the published tables read co-located data without a shuffle.
-BUCKETS = 64
-
-
-def ensure_serving_tables(
-    spark: SparkSession, database: str, location: str | None = None, buckets: int = BUCKETS
-) -> None:
+# What the report views return, as the functions of costlens.operators.reports do.
+# A day's closing cost of a resource is that of its last poll, the greatest of several.
+_TOTALS = """
+SELECT d.{label} AS {name}, sum(c.cost) AS total_pretaxcost
+FROM (SELECT Id, max(struct(UsageDate, PreTaxCost)).PreTaxCost AS cost FROM {facts} GROUP BY Id, to_date(UsageDate)) c
+LEFT JOIN {resources} d ON c.Id = d.Id
+GROUP BY d.{label}
+"""
+VIEW_SQL = {
+    VIEW_COST_BY_DATE: """
+SELECT to_date(UsageDate) AS usagedate, sum(PreTaxCost) AS pretaxcost_sum
+FROM {facts}
+WHERE UsageDate IN (SELECT max(UsageDate) FROM {facts} GROUP BY to_date(UsageDate))
+GROUP BY to_date(UsageDate)
+""",
+    VIEW_GROUP_TOTALS: _TOTALS.replace("{label}", "ResourceGroup").replace("{name}", "resourcegroup"),
+    VIEW_NAME_TOTALS: _TOTALS.replace("{label}", "ResourceName").replace("{name}", "resourcename"),
+    VIEW_INFORMATION: """
+SELECT d.ResourceName AS resourcename, d.StatusRecourse AS statusrecourse, f.Pct_Change AS pct_change,
+       d.TendenciaCusto AS tendenciacusto, f.PrevisaoProxima AS previsaoproxima
+FROM {resources} d
+LEFT JOIN (
+  SELECT c.* FROM {facts} c
+  JOIN (SELECT Id, max(UsageDate) AS latest FROM {facts} GROUP BY Id) l ON c.Id = l.Id AND c.UsageDate = l.latest
+) f ON d.Id = f.Id
+""",
+}
+
+
+def create_report_views(spark: SparkSession, database: str) -> list[str]:
+    """Create or replace the four report views in the serving database, for dashboards in any session."""
+    tables = {"facts": f"`{database}`.`{COSTRESOURCES}`", "resources": f"`{database}`.`{RESOURCES}`"}
+    for name, text in VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {text.format(**tables)}")
+    return list(VIEW_SQL)
+
+
+def ensure_serving_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the serving database and both tables if they are missing.
 
     ``location`` places the database's files (a shared folder on a cluster);
-    without it the catalog's warehouse folder is used. Both tables are
-    bucketed and sorted by ``Id`` into the same number of buckets.
+    without it the catalog's warehouse folder is used. Tables are not bucketed:
+    a fixed number of buckets would neither follow the data's size nor split a
+    resource that holds a large share of all rows.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, schema in ((RESOURCES, schemas.RESOURCES), (COSTRESOURCES, schemas.COSTRESOURCES)):
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
-            f"CLUSTERED BY (Id) SORTED BY (Id) INTO {buckets} BUCKETS"
-        )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
 
 
 def publish_table(df: DataFrame, table: str, url: str | None = None, properties: dict | None = None) -> None:
     """Replace all rows of a serving table in one write, keeping its definition.
 
-    In the catalog this is an overwriting insert; over JDBC the table is
+    In the catalog this is an overwriting insert of evenly sized files, whose
+    number follows the data's size; over JDBC the table is
     truncated rather than dropped, so its DDL survives. Errors propagate.
     """
     if url is None:
-        df.write.insertInto(table, overwrite=True)
+        df.hint("rebalance").write.insertInto(table, overwrite=True)
     else:
         df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=properties or {})
 
@@ -87,10 +117,11 @@ def read_serving(
 def publish_star(
     spark: SparkSession, dim: DataFrame, fact: DataFrame, database: str, location: str | None = None
 ) -> None:
-    """Create the serving tables if needed and replace their rows with the new star schema."""
+    """Create the serving tables and report views if needed and replace the rows with the new star schema."""
     ensure_serving_tables(spark, database, location)
     publish_table(schemas.conform(dim, "resources"), f"`{database}`.`{RESOURCES}`")
     publish_table(schemas.conform(fact, "costresources"), f"`{database}`.`{COSTRESOURCES}`")
+    create_report_views(spark, database)
 
 
 def register_views(dim: DataFrame, fact: DataFrame) -> list[str]:

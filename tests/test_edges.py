@@ -206,6 +206,24 @@ def test_backtest_of_an_exact_line_has_no_error_across_days(spark):
     assert (out[6].n_predictions, out[6].mean_abs_error) == (0, None)
 
 
+def test_horizon_check_compares_with_the_first_snapshot_far_enough_ahead(spark):
+    base = dt.datetime(2030, 3, 1, 20, 0)
+
+    def at(seconds):
+        return base + dt.timedelta(seconds=seconds)
+
+    rows = [(5, y, None, None, at(600 * k)) for k, y in enumerate([1.0, 2.0, 3.0, 9.0])]
+    # Two equal times forecast their mean (2.0) at once; the greater cost at 700 s is the actual.
+    rows += [(6, y, None, None, at(s)) for s, y in [(0, 1.0), (0, 3.0), (599, 50.0), (700, 4.0), (700, 5.0)]]
+    rows += [(7, 1.0, None, None, base), (7, None, None, None, at(900)), (8, 1.0, None, None, None)]
+    rows += [(None, 2.0, None, None, at(600 * k)) for k in range(3)]
+    out = {r.Id: tuple(r)[1:] for r in fc.horizon_check(fact(spark, rows)).collect()}
+    assert out[5] == (2, 2.5, -2.5)
+    assert out[6] == (1, 3.0, -3.0)
+    assert out[7] == out[8] == (0, None, None)
+    assert out[None] == (1, 0.0, 0.0)
+
+
 def test_poll_period_widens_to_the_days_it_touches(spark):
     from costlens.operators import ingest
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.operators import forecast as fc
@@ -85,29 +86,66 @@ def test_sized_conf_scales_widths_with_input():
 
     small, large = sized_conf(10**6), sized_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert large["spark.sql.shuffle.partitions"] == "200000"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (128 << 20))
     assert int(sized_conf(50 * 2**30)["spark.sql.shuffle.partitions"]) == 400
 
 
-def test_reports_over_published_tables_join_without_a_shuffle(spark, scratch_dir):
-    from costlens.operators import reports
-    from costlens.plans import stages
+def test_published_files_follow_the_size_of_the_data_even_for_one_resource(spark, scratch_dir):
+    import datetime as dt
+
     from costlens.sources import serving
 
-    gold = stages.gold(stages.silver(golden_bronze(spark), "all"))
-    dim, fact = stages.star_schema(gold)
-    serving.publish_star(spark, dim, fact, "bucket_test", os.path.join(scratch_dir, "db"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    serving.ensure_serving_tables(spark, "layout_test", os.path.join(scratch_dir, "db"))
+    time = dt.datetime(2025, 7, 11)
+    rows = spark.range(200000, numPartitions=6).selectExpr("1L AS Id", "rand(1) AS PreTaxCost", "rand(2) AS Pct_Change", "rand(3) AS PrevisaoProxima")
+    rows = schemas.conform(rows.withColumn("UsageDate", F.lit(time)), "costresources")
+    serving.publish_table(rows.limit(100), "layout_test.costresources")
+    assert len(spark.table("layout_test.costresources").inputFiles()) == 1
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1MB")
     try:
-        pub_dim = spark.table("bucket_test.resources")
-        pub_fact = spark.table("bucket_test.costresources")
-        plan = plan_of(reports.label_costs(pub_fact, pub_dim))
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
-        assert reports.label_costs(pub_fact, pub_dim).count() == 10
+        serving.publish_table(rows, "layout_test.costresources")
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32MB")
-        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert 2 <= len(spark.table("layout_test.costresources").inputFiles()) <= 16
+    assert spark.table("layout_test.costresources").count() == 200000
+
+
+def test_report_views_outlive_the_session_and_equal_the_reports(spark, scratch_dir):
+    from costlens.operators import reports
+    from costlens.plans import stages
+    from costlens.sources import serving
+    from tests.compare import diff_rows
+
+    dim, fact = stages.star_schema(stages.gold(stages.silver(golden_bronze(spark), "all")))
+    serving.publish_star(spark, dim, fact, "views_test", os.path.join(scratch_dir, "db"))
+    other = spark.newSession()
+    dim, fact = other.table("views_test.resources"), other.table("views_test.costresources")
+    expected = {
+        "vw_cost_by_date": reports.cost_by_date(fact),
+        "vw_resourcegroup_totais": reports.resource_group_totals(dim, fact),
+        "vw_resourcename_totais": reports.resource_name_totals(dim, fact),
+        "vw_resource_information": reports.resource_information(dim, fact),
+    }
+    for name, report in expected.items():
+        view = other.table(f"views_test.{name}")
+        assert view.columns == report.columns and view.count() > 0
+        assert not diff_rows(view.collect(), report.collect())
+
+
+def test_period_of_the_cost_query_reaches_the_scan(spark, scratch_dir):
+    from costlens.operators import ingest
+
+    path = os.path.join(scratch_dir, "usage")
+    columns = "line_id long, usage_start timestamp, ResourceGroup string, ResourceId string, PreTaxCost double, Currency string"
+    spark.createDataFrame([], columns).write.parquet(path)
+    plan = plan_of(ingest.daily_cost_query(spark.read.parquet(path), "2025-07-11 10:00:00", "2025-07-12 10:00:00"))
+    pushed = plan.split("PushedFilters: [")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(usage_start" in pushed and "LessThan(usage_st" in pushed  # plans cut long lists short
+
+
+def test_group_totals_scan_bronze_once(spark):
+    plan = plan_of(queries.group_totals_from_bronze(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("FileScan") + plan.count("Scan parquet") in (1, 2) and plan.count("ReadSchema") == 1
 
 
 def test_bronze_append_reads_only_the_ingest_partition(spark, scratch_dir):
