@@ -32,8 +32,8 @@ _CHUNK, _PART, _ROWS = 6 << 20, 1 << 20, 1 << 15
 BUCKET_BYTES = 6 << 20
 # Documents that splitters are drawn from, and suffixes taken of each.
 _SAMPLED, _PER_SAMPLED = 2000, 64
-# Compression of what is shuffled; higher levels save little more.
-_LEVEL = 9
+# Compression of shuffled suffixes; higher levels cost much time and save little more.
+_LEVEL = 6
 _SPAN = "doc_id long, version int, start long, stop long"
 
 
@@ -353,7 +353,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     @F.pandas_udf("binary")
     def small(texts: pd.Series) -> pd.Series:
-        pack = zstandard.ZstdCompressor(_LEVEL)
+        pack = zstandard.ZstdCompressor(3)
         return texts.map(lambda t: pack.compress(t.encode("utf-8", "surrogatepass") if t else b""))
 
     rows = docs.select(
