@@ -19,8 +19,13 @@ from costlens.llm.tokens import vocabulary_path
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in a known language; those without letters go."""
+    """Documents whose text is in a known language; those without letters go.
+
+    Where no document tells its language, none can be recognised, and every text with letters stays.
+    """
     learned = language.learn_profiles(docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))))
+    if not learned:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(F.col("text"), learned)["lang"] != language.UNKNOWN)
 
 
