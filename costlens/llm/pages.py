@@ -1,16 +1,16 @@
 """Main text of web pages by consensus of the pages of a host.
 
-Every container of a page is scored by the text it holds outside links and
-page furniture. Pages vote for the generalised path (tags with their classes,
-digits removed) of their best containers; votes are summed per host, and each
-page is extracted again from the path that won on its host.
+Every container of a page is scored by the text it holds outside links and page
+furniture. Pages vote for the
+generalised path (tags with their classes, digits removed) of that container;
+votes are counted per host, and each page is extracted again from the path that
+won on its host.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,9 +32,11 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 # Elements that are never part of an article.
-_FURNITURE = frozenset("nav header footer aside form button menu dialog head figcaption".split())
+_FURNITURE = frozenset("nav footer aside button menu dialog head figcaption".split())
+# Elements that are furniture unless they hold the article or its headline.
+_MAYBE_FURNITURE = frozenset("header form".split())
 # The same, told by words in class, id or role.
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead"
@@ -42,6 +44,10 @@ _FURNITURE_NAME = re.compile(
     r"|related|recommend\w*|widget|toolbar|login|search|navigation|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+# Names that tell how a wrapper is laid out or what state it is in, not what it is.
+_LAYOUT_NAME = re.compile(r"(?:has|have|no|not|with|without|is)[_-].*|.*[_-](?:open|opened|closed|enabled|disabled)", re.I)
+# Furniture that can hold more text than the article.
+_REMARKS_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|respond|disqus|related|recommend\w*)(?:$|[\s_-])", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CLOSES_P = frozenset("p div article section ul ol dl table h1 h2 h3 h4 h5 h6 blockquote pre main hr form header footer nav aside".split())
@@ -54,23 +60,28 @@ class _Open:
     path: str
     skip: bool
     link: bool
-    box: int | None  # number of the container, if it is one
+    box: int  # number of the box that takes its text
+    edge: bool  # whether it is a container
 
 
 @dataclass
 class _Box:
-    path: str
+    """A container, or another element that may turn out to be furniture; those have no path."""
+
+    path: str | None
     parent: int | None
-    inside: int = 0
+    tag: str = ""
+    doubt: str | None = None  # the names that make it look like furniture
     text: int = 0
     blocks: int = 0
+    headline: bool = False
     parts: list[str] = field(default_factory=list)
 
 
 def _boxes(page: str) -> list[_Box]:
-    """The containers of a page in order, each with the text it directly or indirectly holds."""
+    """The boxes of a page in order, each with the text it directly holds; furniture is empty."""
     boxes: list[_Box] = [_Box("", None)]
-    stack = [_Open("", "", False, False, 0)]
+    stack = [_Open("", "", False, False, 0, False)]
     at = 0
 
     def text(piece: str) -> None:
@@ -78,15 +89,16 @@ def _boxes(page: str) -> list[_Box]:
         if not piece or top.skip:
             return
         piece = html.unescape(piece)
-        box = next(o.box for o in reversed(stack) if o.box is not None)
-        boxes[box].parts.append(piece)
-        n = len(piece.strip())
-        boxes[box].text += n * (0 if top.link else 1)
+        box = boxes[top.box]
+        box.parts.append(piece)
+        if not top.link and (n := len(piece.strip())):
+            box.text += n
+            box.headline = box.headline or any(o.tag == "h1" for o in stack[-3:])
 
     def line() -> None:
         """A block ends: what follows is set apart from what came before."""
         if not stack[-1].skip:
-            boxes[next(o.box for o in reversed(stack) if o.box is not None)].parts.append("\n")
+            boxes[stack[-1].box].parts.append("\n")
 
     for m in _TOKEN.finditer(page):
         text(page[at : m.start()])
@@ -98,42 +110,71 @@ def _boxes(page: str) -> list[_Box]:
             line()
         if m["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            edge = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].box is not None), 0)
+            edge = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].edge), 0)
             if depth and (depth >= edge or tag not in _INLINE | {"p", "li"}):
                 del stack[depth:]
             continue
         if tag in _CLOSES_P:
-            p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p" or stack[i].box is not None), 0)
+            p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p" or stack[i].edge), 0)
             if p and stack[p].tag == "p":
                 del stack[p:]
         if tag in _VOID or m["rest"].endswith("/") and tag not in _CONTAINERS:
             continue
-        named = {k.lower(): v.strip("\"'") for k, v in _NAMED.findall(m["rest"])} if m["rest"] else {}
+        named = {k.lower(): v.strip("\"'") for k, v in reversed(_ATTRIBUTE.findall(m["rest"]))} if m["rest"] else {}
         above = stack[-1]
-        words = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        skip = above.skip or tag in _FURNITURE or "hidden" in named
-        skip = skip or tag not in ("html", "body", "article", "main") and bool(_FURNITURE_NAME.search(words))
-        box, path = None, above.path
+        skip = above.skip or tag in _FURNITURE or "hidden" in named or named.get("aria-hidden", "").lower() == "true"
+        words = " ".join(w for k in ("class", "id", "role") for w in named.get(k, "").split() if not _LAYOUT_NAME.fullmatch(w))
+        doubt = None
+        if tag in _MAYBE_FURNITURE or tag not in ("html", "body", "article", "main") and _FURNITURE_NAME.search(words):
+            doubt = words
+        box, path = above.box, above.path
         if tag in _CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).lower().split())])
             path = f"{above.path}/{kind}"
-            if not skip:
-                parent = next(o.box for o in reversed(stack) if o.box is not None)
-                box = len(boxes)
-                boxes.append(_Box(path, parent))
-                boxes[parent].parts.append(f"\0{box}\0")  # its text belongs here
+        if not skip and (tag in _CONTAINERS or doubt is not None):
+            box = len(boxes)
+            remark = tag == "article" and _REMARKS_NAME.search(words)
+            boxes.append(_Box(path if tag in _CONTAINERS else None, above.box, "" if remark else tag, doubt))
+            boxes[above.box].parts.append(f"\0{box}\0")  # its text belongs here
         if tag == "p" and not skip:
-            boxes[next(o.box for o in reversed(stack) if o.box is not None)].blocks += 1
-        stack.append(_Open(tag, path, skip, above.link or tag == "a", box))
+            boxes[box].blocks += 1
+        stack.append(_Open(tag, path, skip, above.link or tag == "a", box, tag in _CONTAINERS))
     text(page[at:])
-    for b in reversed(boxes[1:]):
-        boxes[b.parent].inside += b.text + b.inside
+    if any(b.doubt is not None for b in boxes):
+        _clear_furniture(boxes)
     return boxes
 
 
-def _score(box: _Box) -> float:
-    """Text held directly counts whole, text of inner containers half, so the tightest container of an article wins."""
-    return (box.text + 0.5 * box.inside) * (1 + min(box.blocks, 10) / 10) * (2 if re.search(r"/(article|main)[^/]*$", box.path) else 1)
+def _clear_furniture(boxes: list[_Box]) -> None:
+    """Empty the boxes that look like furniture, but for those around an article or most of the page's paragraphs."""
+    text, blocks, headline = ([getattr(b, k) for b in boxes] for k in ("text", "blocks", "headline"))
+    for i in range(len(boxes) - 1, 0, -1):
+        up = boxes[i].parent
+        text[up], blocks[up], headline[up] = text[up] + text[i], blocks[up] + blocks[i], headline[up] or headline[i]
+    longest = max((text[i] for i, b in enumerate(boxes) if b.tag == "article"), default=0)
+    holds = [b.tag == "main" or b.tag == "article" and 2 * text[i] >= longest for i, b in enumerate(boxes)]
+    for i in range(len(boxes) - 1, 0, -1):
+        holds[boxes[i].parent] |= holds[i]
+    gone = [False] * len(boxes)
+    for i, b in enumerate(boxes[1:], 1):
+        most = 2 * blocks[i] > blocks[0] and not _REMARKS_NAME.search(b.doubt or "")
+        kept = b.doubt is None or holds[i] or most or b.tag == "header" and headline[i]
+        gone[i] = gone[b.parent] or not kept
+        if gone[i]:
+            b.text, b.blocks, b.headline, b.parts = 0, 0, False, []
+
+
+def _article(boxes: list[_Box]) -> int:
+    """The container with the best score: text held directly counts whole, text of inner containers half."""
+    inside = [0] * len(boxes)
+    for i in range(len(boxes) - 1, 0, -1):
+        inside[boxes[i].parent] += boxes[i].text + inside[i]
+
+    def score(i: int) -> float:
+        b = boxes[i]
+        return (b.text + 0.5 * inside[i]) * (1 + min(b.blocks, 10) / 10) * (2 if b.tag in ("article", "main") else 1)
+
+    return max((i for i, b in enumerate(boxes) if b.path is not None), key=lambda i: (score(i), -i))
 
 
 def _text(boxes: list[_Box], at: int) -> str:
@@ -150,26 +191,22 @@ def _text(boxes: list[_Box], at: int) -> str:
     return " ".join("".join(out).split())
 
 
-def vote(page: str | None) -> list[tuple[str, float]]:
-    """The paths of a page's best containers with their part of its vote."""
-    scores: Counter[str] = Counter()
-    for box in _boxes(page.replace("\0", "") if page else "")[1:]:
-        scores[box.path] += _score(box)
-    best = [(p, s) for p, s in scores.most_common(3) if s > 0]
-    total = sum(s for _, s in best)
-    return [(p, s / total) for p, s in best]
+def vote(page: str | None) -> str | None:
+    """The path of a page's article; NULL without text in a container."""
+    boxes = _boxes(page.replace("\0", "") if page else "")
+    return boxes[_article(boxes)].path or None
 
 
 def extract(page: str | None, paths: list[str]) -> str:
-    """The text under the first of ``paths`` that the page has, else under its own best container."""
+    """The text under the first of ``paths`` that the page has, else of its own article."""
     if not page:
         return ""
     boxes = _boxes(page.replace("\0", ""))
     for path in paths:
-        own = [i for i, b in enumerate(boxes) if b.path == path and b.text + b.inside > 0]
-        if own:
-            return " ".join(filter(None, (_text(boxes, i) for i in own)))
-    return _text(boxes, max(range(len(boxes)), key=lambda i: (_score(boxes[i]), -i)))
+        own = [_text(boxes, i) for i, b in enumerate(boxes) if b.path == path]
+        if any(own):
+            return " ".join(filter(None, own))
+    return _text(boxes, _article(boxes))
 
 
 def main_text(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> DataFrame:
@@ -183,11 +220,10 @@ def main_text(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> DataFra
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(h, p, round(s * 1000)) for h, page in zip(batch["host"], batch["html"], strict=True) for p, s in vote(page)]
-            yield pd.DataFrame(rows, columns=["host", "path", "votes"])
+            yield pd.DataFrame({"host": batch["host"], "path": [vote(page) for page in batch["html"]]}).dropna()
 
-    cast = pages.select(host.alias("host"), "html").mapInPandas(votes, "host string, path string, votes long")
-    summed = cast.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
+    cast = pages.select(host.alias("host"), "html").mapInPandas(votes, "host string, path string")
+    summed = cast.groupBy("host", "path").agg(F.count("*").alias("votes"))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     won = (
         summed.withColumn("place", place)

@@ -156,6 +156,23 @@ def test_page_text_is_the_article_of_the_host_template(spark):
     assert pages.main_text(docs).count() == len(rows)
 
 
+LONG = "".join(f"<p>Part {i} of a long text.</p>" for i in range(9))
+PLAIN = " ".join(f"Part {i} of a long text." for i in range(9))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body style="overflow-x:hidden"><article aria-hidden="false" data-role="menu">{LONG}</article></body>',
+        f'<body><div class="content has-sidebar">{LONG}</div><div class="sidebar"><p>Other</p></div></body>',
+        f'<body><form><div class="with-menu sidebar-layout"><article>{LONG}</article></div><div hidden><p>Other</p></div></form></body>',
+        f'<body><div class="widget"><main>{LONG}</main></div><div class="comments"><article class="comment">{LONG * 3}</article></div></body>',
+    ],
+)
+def test_wrappers_named_after_furniture_keep_their_article(page):
+    assert pages.extract(page, [pages.vote(page)]) == PLAIN
+
+
 def test_assignment_fills_every_sequence():
     rng = random.Random(0)
     lengths = np.array([rng.randint(1, 99) for _ in range(200)])
