@@ -1,7 +1,7 @@
 """Main text of web pages by consensus of the pages of a host.
 
-Every container of a page is scored by the text it holds outside links and page
-furniture. Pages vote for the
+The article of a page is the container around all its larger stretches of text
+outside links and page furniture, headline included. Pages vote for the
 generalised path (tags with their classes, digits removed) of that container;
 votes are counted per host, and each page is extracted again from the path that
 won on its host.
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from costlens.llm.storage import checkpointed
 
+# Text of a container over that of the largest one from which on it is a part of the article.
+LEAST_SHARE = 0.05
 # Winning paths kept for a host, tried in order.
 PATHS_PER_HOST = 8
 # Hosts whose paths are sent to every task; with more, pages are joined by host.
@@ -34,7 +36,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 # Elements that are never part of an article.
-_FURNITURE = frozenset("nav footer aside button menu dialog head figcaption".split())
+_FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 # Elements that are furniture unless they hold the article or its headline.
 _MAYBE_FURNITURE = frozenset("header form".split())
 # The same, told by words in class, id or role.
@@ -165,16 +167,30 @@ def _clear_furniture(boxes: list[_Box]) -> None:
 
 
 def _article(boxes: list[_Box]) -> int:
-    """The container with the best score: text held directly counts whole, text of inner containers half."""
-    inside = [0] * len(boxes)
-    for i in range(len(boxes) - 1, 0, -1):
-        inside[boxes[i].parent] += boxes[i].text + inside[i]
-
-    def score(i: int) -> float:
-        b = boxes[i]
-        return (b.text + 0.5 * inside[i]) * (1 + min(b.blocks, 10) / 10) * (2 if b.tag in ("article", "main") else 1)
-
-    return max((i for i, b in enumerate(boxes) if b.path is not None), key=lambda i: (score(i), -i))
+    """The container around the headline and every stretch of text of some length, out to the enclosing article or main."""
+
+    def line(i: int | None) -> list[int]:
+        """A box and those around it, outermost first."""
+        out = []
+        while i is not None:
+            out.append(i)
+            i = boxes[i].parent
+        return out[::-1]
+
+    marked = [False] * len(boxes)
+    for i, b in enumerate(boxes):
+        marked[i] = b.tag in ("article", "main") or i > 0 and marked[b.parent]
+    inside = sum(b.text for b, m in zip(boxes, marked, strict=True) if m)
+    own = [i for i, b in enumerate(boxes) if b.text and (marked[i] or 2 * inside < sum(x.text for x in boxes))]
+    if not own:
+        return 0
+    least = max(boxes[i].text for i in own) * LEAST_SHARE
+    lines = [line(i) for i in own if boxes[i].text >= least or boxes[i].headline]
+    around = [same[0] for same in zip(*lines, strict=False) if len(set(same)) == 1]
+    for tag in ("article", "main"):
+        if found := [i for i in around if boxes[i].tag == tag]:
+            return found[0]
+    return next(i for i in reversed(around) if boxes[i].path is not None)
 
 
 def _text(boxes: list[_Box], at: int) -> str:

@@ -173,6 +173,13 @@ def test_wrappers_named_after_furniture_keep_their_article(page):
     assert pages.extract(page, [pages.vote(page)]) == PLAIN
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_in_several_containers_is_whole(tag):
+    parts = f'<div class="intro"><p>Intro</p></div><div class="a">{LONG}</div><div class="b">{LONG}</div>'
+    page = f"<body><div class=x>Ad</div><{tag}><header><h1>Head</h1></header>{parts}<figcaption>Caption</figcaption></{tag}></body>"
+    assert pages.extract(page, [pages.vote(page)]) == f"Head Intro {PLAIN} {PLAIN} Caption"
+
+
 def test_assignment_fills_every_sequence():
     rng = random.Random(0)
     lengths = np.array([rng.randint(1, 99) for _ in range(200)])
