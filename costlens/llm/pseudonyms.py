@@ -24,11 +24,14 @@ PATTERNS = {
     r"|(?<![\w+.-])(?:\+\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{9,15}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": rf"(?<![\w.-]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w-]|\.\d)",
-    "date": r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\w/-])",
+    "date": r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d?-\d\d?(?=[Tt]\d)|(?:(?:19|20)\d\d(?:-\d\d?-|/\d\d?/)\d\d?"
+    r"|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-)(?:19|20)\d\d)(?![\w/-]))",
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?![\w-])",
 }
 # Dates from this one on are permuted among as many days as the square of the side.
 _FIRST_DAY, _SIDE = "1900-01-01", 270
+# Tries to reach a date of the same half of a month; each succeeds for two dates in five or more.
+_DATE_TRIES = 100
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -126,17 +129,40 @@ def pseudonym(found: Column, key: str) -> Column:
         )
 
     def date(v: Column) -> Column:
-        dotted, slashed = v.contains("."), v.contains("/")
-        form = F.when(dotted, F.lit("dd.MM.yyyy")).when(slashed, F.lit("dd/MM/yyyy")).otherwise(F.lit("yyyy-MM-dd"))
-        iso = F.when(dotted | slashed, F.concat_ws("-", F.substr(v, F.lit(7), F.lit(4)), F.substr(v, F.lit(4), F.lit(2)), F.substr(v, F.lit(1), F.lit(2)))).otherwise(v)
-        day = F.datediff(iso.try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
-        new = lambda d: _let(
-            permute_numbers(F.floor(d / _SIDE), d % _SIDE, _SIDE, key + "date"),
-            lambda p: F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), (p["l"] * _SIDE + p["r"]).cast("int")), "yyyy-MM-dd"),
+        """Day first, or month first where that alone is a date.
+
+        Days up to the 12th stay so and later ones too: a date written month first is still read as one.
+        """
+        part = F.split(v, "[-/.]")
+        mark = F.regexp_extract(v, "[-/.]", 0)
+        year_first = F.length(part[0]) == 4
+        short = F.exists(part, lambda x: F.length(x) == 1)
+        day_first = F.concat_ws("-", part[2], part[1], part[0]).try_cast("date")
+        month_first = ~year_first & day_first.isNull()
+        read = (
+            F.when(year_first, F.concat_ws("-", part[0], part[1], part[2]).try_cast("date"))
+            .when(month_first, F.concat_ws("-", part[2], part[0], part[1]).try_cast("date"))
+            .otherwise(day_first)
         )
-        parts = lambda d, sep: F.concat_ws(sep, F.substr(d, F.lit(9), F.lit(2)), F.substr(d, F.lit(6), F.lit(2)), F.substr(d, F.lit(1), F.lit(4)))
-        shown = _let(new(day), lambda d: F.when(form == "dd.MM.yyyy", parts(d, ".")).when(form == "dd/MM/yyyy", parts(d, "/")).otherwise(d))
-        return F.when((day >= 0) & (day < _SIDE * _SIDE), shown)
+        at = lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))
+        late = lambda n: F.dayofmonth(at(n)) > 12
+
+        def permuted(n: Column) -> Column:
+            step = lambda m: _let(permute_numbers(F.floor(m / _SIDE), m % _SIDE, _SIDE, key + "date"), lambda p: p["l"] * _SIDE + p["r"])
+            again = lambda m, _: F.when(late(m) == late(n), m).otherwise(step(m))
+            return F.aggregate(F.sequence(F.lit(1), F.lit(_DATE_TRIES)), step(n), again)
+
+        def shown(d: Column) -> Column:
+            two = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+            year, month, day = F.year(d).cast("string"), two(F.month(d)), two(F.dayofmonth(d))
+            return (
+                F.when(year_first, F.concat(year, mark, month, mark, day))
+                .when(month_first, F.concat(month, mark, day, mark, year))
+                .otherwise(F.concat(day, mark, month, mark, year))
+            )
+
+        number = F.datediff(read, F.lit(_FIRST_DAY).cast("date")).cast("long")
+        return _let(number, lambda n: F.when((n >= 0) & (n < _SIDE * _SIDE), _let(permuted(n), lambda m: shown(at(m)))))
 
     def card(v: Column) -> Column:
         digits = F.regexp_replace(v, r"\D", "")

@@ -105,6 +105,20 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     assert re.fullmatch(r'\+1 \(\d{3}\) \d{3}-\d{4} token = "[0-9a-f]{40}"', got[3]) and "555-7713" not in got[3]
 
 
+def test_dates_are_replaced_in_the_form_they_are_written_in(spark):
+    # All dates are made up for the test.
+    texts = ["1980-12-25T10:00:00Z", "12/25/1980", "25/12/1980", "25-12-1980", "1980/12/25", "3/4/1980", "1980-04-03", "31/06/1980", "13/13/1980"]
+    got = [r.text for r in pseudonyms.hide_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    year, month, day = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)T10:00:00Z", got[0]).groups()
+    assert (year, month, day) != ("1980", "12", "25") and int(day) > 12
+    assert got[1:5] == [f"{month}/{day}/{year}", f"{day}/{month}/{year}", f"{day}-{month}-{year}", f"{year}/{month}/{day}"]
+    year, month, day = map(int, got[6].split("-"))
+    assert got[5] == f"{day}/{month}/{year}" != texts[5]
+    assert got[7:] == texts[7:]
+    days = spark.range(3000).selectExpr("id AS doc_id", "date_format(date_add(DATE'1990-01-01', int(id)), 'MM/dd/yyyy') AS text")
+    assert pseudonyms.hide_personal_data(days, "key").select("text").distinct().count() == 3000
+
+
 def test_pseudonyms_are_one_to_one(spark):
     pairs = spark.range(900).select(pseudonyms.permute_numbers(F.floor(F.col("id") / 30), F.col("id") % 30, 30, "k").alias("p"))
     assert pairs.distinct().count() == 900
