@@ -44,9 +44,17 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mixing.in_mixed_order(docs)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows of stored files in the order they were written in; a scan alone takes large files first."""
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    place = [number.alias("n"), name.alias("f"), F.col("_metadata.row_index").alias("i")]
+    return docs.select("doc_id", "text", *place).orderBy("n", "f", "i").select("doc_id", "text")
+
+
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences: the pieces of documents with their ids and places."""
-    return packing.pack_documents(docs, vocabulary_path())
+    """Token sequences, numbered in the order of the stored documents: the pieces of documents with their ids and places."""
+    return packing.pack_documents(in_written_order(docs), vocabulary_path())
 
 
 STAGES = [
