@@ -5,11 +5,26 @@ Each function takes (spark, data_dir), reads whole tables and returns the full r
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import language, mixing, packing, pages, pseudonyms, quality, shards, simhash, suffixes, vptree
-from costlens.llm.tokens import vocabulary_path
+from costlens.llm import (
+    alignment,
+    language,
+    mixing,
+    packing,
+    pages,
+    phrases,
+    pseudonyms,
+    quality,
+    shards,
+    simhash,
+    suffixes,
+    vptree,
+)
+from costlens.llm.tokens import PIECES_FILE, vocabulary_path
 
 # Names the pseudonym mapping; set spark conf costlens.llm.pseudonymKey to a secret of your own.
 _DEFAULT_KEY = "costlens"
@@ -92,3 +107,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
     )
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def vocabulary_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the two vocabularies line up in every document, and how common its pairs are."""
+    second = vocabulary_path(name=PIECES_FILE)
+    aligned = alignment.align_vocabularies(_table(spark, data_dir, "documents"), vocabulary_path(), second, _digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most firmly."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
