@@ -14,7 +14,7 @@ import inspect
 
 from costlens.plans import jobs, queries
 from costlens.session import build_session
-from costlens.sources import files
+from costlens.sources import files, landing
 
 
 def named_jobs() -> dict:
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "hourly":
         now = args.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-        landed = files.read_inbound(spark, args.landing)
+        landed = landing.read_inbound(spark, args.landing)
         objects = files.list_files(spark, args.landing)
         jobs.hourly_batch_run(spark, landed, args.root, args.database, args.date, objects, now).show(truncate=False)
     else:

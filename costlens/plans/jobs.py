@@ -17,6 +17,8 @@ from costlens.operators import ingest
 from costlens.plans import stages
 from costlens.session import checkpoint_dir, cut_lineage
 from costlens.sources import files, serving
+from costlens.sources.landing import read_inbound
+from costlens.streaming.topic import drain_to_landing
 
 
 def _require_checkpoint(spark: SparkSession, job: str) -> None:
@@ -41,7 +43,7 @@ def ingest_bronze(
     """Append the decoded landing rows bronze does not hold yet; return the appended rows.
 
     ``landed`` has ``parsed`` and the five message fields (as from
-    :func:`costlens.sources.files.read_inbound`). Unparsed rows go to the
+    :func:`costlens.sources.landing.read_inbound`). Unparsed rows go to the
     quarantine. A missing bronze table is treated as empty, and a rerun with
     the same date and files appends nothing.
     """
@@ -53,6 +55,29 @@ def ingest_bronze(
     return new
 
 
+def topic_to_bronze(
+    spark: SparkSession,
+    records: DataFrame,
+    landing_path: str,
+    bronze_path: str,
+    checkpoint: str,
+    on: str | dt.date,
+    quarantine_path: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Land the topic's backlog, then ingest the landing folder; return the rows appended to bronze.
+
+    ``records`` streams the topic from its earliest offset. Bronze reads the
+    folder once the whole backlog lies there, so a message that a later one
+    replaced does not reach it. A run after a stop goes on from
+    ``checkpoint``, and one without new messages appends nothing. Records that
+    cannot land and files that cannot be read go to the quarantine whole.
+    """
+    places = {k: quarantine_path and f"{quarantine_path}/{k}" for k in ("topic", "landing")}
+    drain_to_landing(records, landing_path, checkpoint, places["topic"])
+    return ingest_bronze(spark, read_inbound(spark, landing_path), bronze_path, on, places["landing"], fmt)
+
+
 def compact_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> None:
     """Rewrite bronze without exact duplicate rows, still partitioned by ingest date."""
     _require_checkpoint(spark, "compact_bronze")

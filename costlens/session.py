@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # A JSON object that repeats a key has the last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -54,8 +56,9 @@ def build_session(master: str = "local[*]", app: str = "costlens", **conf: str)
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, the zone all cost times are kept in."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session time zone to UTC, the zone all cost times are kept in, and how repeated JSON keys are read."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(key, JOB_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

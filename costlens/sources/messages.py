@@ -27,8 +27,8 @@ def decode_object(text: Column) -> dict[str, Column]:
     ``valid`` is true when the text is one JSON object and nothing more;
     otherwise every field is NULL. The parser stops after the first value, so
     the text is parsed as the first item of a list whose second, a checksum
-    of the text, has to follow right after it. An object that repeats a key is not valid: which value counts
-    would be a guess.
+    of the text, has to follow right after it. Where an object repeats a key,
+    the last value counts (in sessions set up by :mod:`costlens.session`).
     """
     mark = F.crc32(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))

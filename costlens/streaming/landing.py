@@ -17,34 +17,20 @@ from pyspark.sql import functions as F
 from costlens import schemas
 from costlens.plans import stages
 from costlens.sources import files
-from costlens.sources.messages import decode_object
-
-
-def read_landing_stream(
-    spark: SparkSession, inbound: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream the top-level ``*.json`` files of the landing folder, one row per line, as the batch job reads them."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(files.top_level_json(inbound)).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
-    )
-    fields = decode_object(F.col("body"))
-    return raw.where(F.length("body") > 0).select(
-        "path", "body", fields["valid"].alias("parsed"), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS]
-    )
+from costlens.sources.landing import read_landing_stream, without_replaced
 
 
 def ingest_batch(
     batch: DataFrame,
+    inbound: str,
     bronze_path: str,
     on: str | dt.date,
     quarantine_path: str | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Append one micro-batch's new rows to bronze; unparsed lines go to the quarantine with their text.
+    """Append one micro-batch's new rows to bronze; unparsed text goes to the quarantine.
 
+    Messages replaced in the landing folder by now are left out.
     The stored rows are listed when the batch starts, so the append never
     reads its own output, and a replayed batch finds its rows already stored.
     """
@@ -52,7 +38,8 @@ def ingest_batch(
     if quarantine_path is not None:
         batch.where(~F.col("parsed")).select("path", "body").write.mode("append").json(quarantine_path)
     stored = files.read_layer(spark, bronze_path, schemas.BRONZE, fmt)
-    new = stages.bronze(batch.where(F.col("parsed")), stored, on)
+    counting = without_replaced(batch.where(F.col("parsed")), inbound)
+    new = stages.bronze(counting, stored, on)
     files.append_layer(new, bronze_path, fmt)
 
 
@@ -75,7 +62,7 @@ def stream_bronze(
     """
     stream = read_landing_stream(spark, inbound, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _: ingest_batch(batch, bronze_path, on, quarantine_path, fmt)
+        lambda batch, _: ingest_batch(batch, inbound, bronze_path, on, quarantine_path, fmt)
     ).option("checkpointLocation", checkpoint)
     if every is not None:
         return writer.trigger(processingTime=every).start()

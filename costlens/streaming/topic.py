@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlens import schemas
+from costlens.functions import columns as C
 from costlens.operators.ingest import latest_per_landing_key
-from costlens.sources.messages import decode_topic, encode_messages, quarantine_topic, with_landing_key
+from costlens.sources.landing import land_messages, read_versioned
+from costlens.sources.messages import decode_topic, encode_messages, with_landing_key
 
 # Columns of a topic record as a Kafka source delivers them.
 TOPIC_RECORD = T.StructType(
@@ -71,16 +73,23 @@ def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def land_batch(batch: DataFrame, landing_path: str, quarantine_path: str | None = None) -> None:
-    """Land one micro-batch: decode, keep the latest record per landing key, append as JSON."""
+def land_batch(batch: DataFrame, landing_path: str, quarantine_path: str | None = None, name: str = "0") -> None:
+    """Land one micro-batch: decode it, keep the latest record per landing key, write the batch's own files.
+
+    ``name`` tells the batch from all others that land in the folder. Records
+    that cannot land go to the quarantine with their whole value. The topic has
+    one partition, so a greater offset is a later message.
+    """
     decoded = decode_topic(batch, "value")
-    landed = latest_per_landing_key(with_landing_key(decoded)).select(*LANDED.names)
-    landed.write.mode("append").json(landing_path)
+    landed = latest_per_landing_key(with_landing_key(decoded)).persist()
+    land_messages(landed, landing_path, name)
+    landed.unpersist()
     if quarantine_path is not None:
         unlandable = decoded.where(
             ~F.col("valid") | F.col("UsageDate").isNull() | F.col("ResourceId").isNull()
         )
-        unlandable.select("offset", "timestamp", F.base64("value").alias("value_base64")).write.mode("append").json(quarantine_path)
+        value = F.base64("value").alias("value_base64")
+        unlandable.select("offset", "timestamp", value).write.mode("overwrite").json(f"{quarantine_path}/batch={name}")
 
 
 def drain_to_landing(
@@ -95,9 +104,13 @@ def drain_to_landing(
     With ``every`` (for example ``"5 minutes"``) the query keeps running on
     that trigger and is returned to the caller, who stops it.
     """
-    writer = records.writeStream.foreachBatch(
-        lambda batch, _: land_batch(batch, landing_path, quarantine_path)
-    ).option("checkpointLocation", checkpoint)
+
+    def land(batch: DataFrame, number: int) -> None:
+        # The query keeps its id over restarts, and another consumer of the folder has another.
+        consumer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        land_batch(batch, landing_path, quarantine_path, f"{consumer}-{number}")
+
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if every is not None:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
@@ -106,9 +119,9 @@ def drain_to_landing(
 
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
-    """The landing folder's state: per landing key, the record with the greatest offset."""
-    landed = spark.read.schema(LANDED).json(landing_path)
-    return latest_per_landing_key(landed).select(*LANDED.names)
+    """What the consumer has landed: per landing key, the record with the greatest offset."""
+    written = read_versioned(spark, landing_path).where(F.col("offset").isNotNull())
+    return written.withColumn("landing_key", C.landing_key("ResourceId", "UsageDate")).select(*LANDED.names)
 
 
 def archive_topic(records: DataFrame, path: str, checkpoint: str, run: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costlens import schemas
 from costlens.operators import ingest, series
 from costlens.sources import archive, files, serving
+from costlens.sources import landing as inbound_folder
 from tests.builders import bronze, golden_bronze, message
 
 
@@ -33,9 +34,11 @@ def test_archive_files_read_with_their_file_name(spark, scratch_dir):
 def test_landed_messages_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "landing")
     rows = bronze(spark, [message(1.0, "2025-07-11T10:05", "vm", "g", "2025-07-11")]).drop("data_ref")
-    files.land_messages(rows.withColumn("landing_key", F.lit("inbound/vm_2025_07_11_10_05.json")), path)
-    back = spark.read.schema(rows.schema.add("landing_key", "string")).json(path).collect()
-    assert back[0].PreTaxCost == 1.0 and back[0].landing_key.endswith(".json")
+    keyed = rows.withColumn("landing_key", F.lit("inbound/vm_2025_07_11_10_05.json"))
+    inbound_folder.land_messages(keyed.withColumn("offset", F.lit(7)), path, "a")
+    assert [r.asDict() for r in inbound_folder.read_inbound(spark, path).select(*rows.columns).collect()] == [r.asDict() for r in rows.collect()]
+    with open(next(os.path.join(path, "batch-a.json", n) for n in os.listdir(os.path.join(path, "batch-a.json")) if n.startswith("part"))) as file:
+        assert set(json.loads(file.read())) == set(schemas.MESSAGE_COLUMNS)
 
 
 def test_missing_layer_reads_as_empty_with_its_schema(spark, scratch_dir):

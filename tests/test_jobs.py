@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costlens import schemas
 from costlens.plans import jobs
 from costlens.sources import files, serving
+from costlens.sources import landing as inbound_folder
 from tests.builders import bronze, golden_bronze, message
 
 
@@ -90,7 +91,7 @@ def test_read_inbound_reads_top_level_json_objects(spark, scratch_dir):
     for name, text in {"a.json": body, "retry/b.json": body, "c.json": "{bad", "d.txt": body}.items():
         with open(os.path.join(folder, name), "w") as out:
             out.write(text)
-    rows = {os.path.basename(r.path): (r.parsed, r.PreTaxCost) for r in files.read_inbound(spark, folder).collect()}
+    rows = {os.path.basename(r.path): (r.parsed, r.PreTaxCost) for r in inbound_folder.read_inbound(spark, folder).collect()}
     assert rows == {"a.json": (True, 2.5), "c.json": (False, None)}
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.operators.ingest import latest_per_landing_key
-from costlens.plans import stages
+from costlens.plans import jobs, stages
 from costlens.sources import files, messages
+from costlens.sources import landing as inbound_folder
 from costlens.streaming import landing, topic
 from tests.builders import bronze
 from tests.compare import diff_rows
@@ -72,7 +73,7 @@ def test_landing_stream_equals_batch_ingest(spark, scratch_dir):
     drop("broken.json", "{nope")  # made-up unreadable object
     landing.stream_bronze(spark, inbound, bronze_path, cp, "2025-07-11", os.path.join(scratch_dir, "q"), max_files_per_trigger=2)
     appended = files.read_layer(spark, bronze_path, schemas.BRONZE).exceptAll(stored)
-    batch = files.read_inbound(spark, inbound).where(F.col("parsed"))
+    batch = inbound_folder.read_inbound(spark, inbound).where(F.col("parsed"))
     expected = stages.bronze(batch, stored, "2025-07-11")
     assert not diff_rows(appended.collect(), expected.collect())
     assert appended.count() == 5
@@ -126,3 +127,64 @@ def test_continuous_landing_ingest_picks_up_new_files(spark, scratch_dir):
         assert files.read_layer(spark, bronze_path, schemas.BRONZE).count() == 1
     finally:
         query.stop()
+
+
+SPREAD_OUT = '{\n  "PreTaxCost": 4.5,\n  "UsageDate": "2025-07-11T10:07",\n  "Tags": {\n    "a": 1\n  },\n  "ResourceId": "/s/x/wide"\n}\n'
+
+
+def test_objects_over_lines_and_files_of_several_read_alike_in_batch_and_stream(spark, scratch_dir):
+    inbound, bronze_path = os.path.join(scratch_dir, "inbound"), os.path.join(scratch_dir, "bronze")
+    assert inbound_folder.read_inbound(spark, inbound).count() == 0  # no folder yet
+    os.makedirs(inbound)
+    assert inbound_folder.read_inbound(spark, inbound).count() == 0
+    landing.stream_bronze(spark, inbound, bronze_path, f"{scratch_dir}/cp", "2025-07-11")
+    one, two = BODY.format(cost=1.0, minute=1, name="a"), BODY.format(cost=2.0, minute=2, name="b")
+    # Made-up files: broken.json has a cut-off line between two good ones.
+    texts = {"wide": SPREAD_OUT, "both": f"{SPREAD_OUT}\n{one}\r\n{two}", "broken": f'{one}\n{{"PreTaxCost": 3\n{two}\n', "blank": " \n"}
+    for name, text in texts.items():
+        with open(os.path.join(inbound, f"{name}.json"), "w", newline="") as out:
+            out.write(text)
+    read = inbound_folder.read_inbound(spark, inbound).collect()
+    assert sorted(r.PreTaxCost for r in read if r.parsed) == [1.0, 1.0, 2.0, 2.0, 4.5, 4.5]
+    assert [r.body for r in read if not r.parsed] == ['{"PreTaxCost": 3']
+    landing.stream_bronze(spark, inbound, bronze_path, f"{scratch_dir}/cp", "2025-07-11", f"{scratch_dir}/q")
+    streamed = files.read_layer(spark, bronze_path, schemas.BRONZE).collect()
+    expected = stages.bronze(inbound_folder.read_inbound(spark, inbound).where("parsed"), None, "2025-07-11").collect()
+    assert len(streamed) == 3 and not diff_rows(streamed, expected)
+    assert [r.body for r in spark.read.json(f"{scratch_dir}/q").collect()] == ['{"PreTaxCost": 3']
+
+
+def test_replaced_messages_never_reach_bronze(spark, scratch_dir):
+    """Batches of one segment each, a stop in between, and names that would be no good as file names."""
+    spark.sparkContext.setCheckpointDir(f"{scratch_dir}/checkpoints")
+    segments, land, cp, stored, bad = (os.path.join(scratch_dir, n) for n in ("topic", "landing", "cp", "bronze", "bad"))
+    odd_name = topic_records(spark, 0, 1).withColumn("offset", F.lit(1000)).withColumn("value", F.lit(BODY.format(cost=9, minute=0, name="ü * %2F?:")).cast("binary"))
+
+    def hand_over():
+        return jobs.topic_to_bronze(spark, topic.read_topic_segments(spark, segments, 1), land, stored, cp, "2025-07-11", bad).collect()
+
+    topic_records(spark, 0, 30).coalesce(1).write.mode("append").parquet(segments)
+    topic.drain_to_landing(topic.read_topic_segments(spark, segments, 1), land, cp, f"{bad}/topic")
+    topic_records(spark, 30, 90).repartition(3).write.mode("append").parquet(segments)
+    odd_name.coalesce(1).write.mode("append").parquet(segments)
+    appended = hand_over()
+    every = topic_records(spark, 0, 90).unionByName(odd_name)
+    expected = latest_per_landing_key(messages.with_landing_key(messages.decode_topic(every)))
+    assert not diff_rows([r[:5] for r in appended], expected.select(*schemas.MESSAGE_COLUMNS).collect())
+    assert hand_over() == []
+    # A bronze stream over the same folder takes the same messages.
+    landing.stream_bronze(spark, land, f"{scratch_dir}/streamed", f"{scratch_dir}/cp2", "2025-07-11")
+    assert not diff_rows(spark.read.parquet(f"{scratch_dir}/streamed").select(*schemas.MESSAGE_COLUMNS).collect(), [r[:5] for r in appended])
+
+
+def test_replayed_drain_batch_replaces_its_own_files(spark, scratch_dir):
+    rows = topic_records(spark, 0, 30).coalesce(1)
+    topic.land_batch(rows, f"{scratch_dir}/land", f"{scratch_dir}/bad", "q-0")
+    before = {root: len(names) for root, _, names in os.walk(scratch_dir)}
+    topic.land_batch(rows, f"{scratch_dir}/land", f"{scratch_dir}/bad", "q-0")
+    assert {root: len(names) for root, _, names in os.walk(scratch_dir)} == before
+
+
+def test_a_repeated_key_has_its_last_value(spark):
+    row = spark.createDataFrame([('{"PreTaxCost":1,"PreTaxCost":2}',)], "t string").select(messages.decode_object(F.col("t"))["PreTaxCost"])
+    assert row.first()[0] == 2.0

@@ -7,7 +7,7 @@ import base64
 from pyspark.sql import functions as F
 
 from costlens.functions import columns as C
-from costlens.sources import files
+from costlens.sources import landing as inbound_folder
 from costlens.sources.messages import decode_object
 from costlens.streaming import landing, topic
 
@@ -42,4 +42,4 @@ def test_every_drained_record_reaches_bronze_or_quarantine(spark, scratch_dir):
     spark.createDataFrame([("{half",)], "value string").write.mode("append").text(f"{scratch_dir}/x")
     landing.stream_bronze(spark, inbound, bronze, f"{scratch_dir}/c", "2025-07-31", f"{scratch_dir}/q")
     assert spark.read.parquet(bronze).count() == 50
-    assert files.read_inbound(spark, inbound).where("parsed").count() == 50
+    assert inbound_folder.read_inbound(spark, inbound).where("parsed").count() == 50
