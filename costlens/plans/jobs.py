@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import schemas
-from costlens.operators import ingest
+from costlens.operators import ingest, star
 from costlens.plans import stages
 from costlens.session import checkpoint_dir, cut_lineage
-from costlens.sources import files, serving
+from costlens.sources import files, releases, serving
 from costlens.sources.landing import read_inbound
 from costlens.streaming.topic import drain_to_landing
 
@@ -117,6 +117,23 @@ def publish_serving(
     return published_counts(spark, database)
 
 
+def update_serving(
+    spark: SparkSession, gold_path: str, database: str, location: str | None = None, fmt: str = "parquet"
+) -> int:
+    """Bring the published star schema up to date with gold, as a new release; return its number.
+
+    Resources keep their ids from run to run, and facts from before gold's
+    first poll stay. Readers see the old release until both tables are written;
+    a run without new messages publishes the same rows again.
+    """
+    gold_rows = files.read_layer(spark, gold_path, schemas.GOLD, fmt)
+    dim, fact = releases.read_release(spark, database)
+    after = star.greatest_id(dim, fact)
+    merged = cut_lineage(star.merge_dimension(dim, star.latest_per_resource(gold_rows), after))
+    facts, added = star.merge_fact(fact, merged, gold_rows)
+    return releases.publish_release(spark, merged.unionByName(added), facts, database, location)
+
+
 def published_counts(spark: SparkSession, database: str) -> DataFrame:
     """Rows held by each serving table."""
     counts = [

@@ -269,6 +269,22 @@ def cost_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.cost_fact(cut_lineage(enrich_gold(spark, data_dir)))
 
 
+def _published_after_merge(spark: SparkSession, data_dir: str, gold: DataFrame) -> DataFrame:
+    dim, fact = _dim(spark, data_dir), _fact(spark, data_dir)
+    return star.merge_dimension(dim, star.latest_per_resource(gold), star.greatest_id(dim, fact))
+
+
+def merge_resource_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published dimension with what bronze tells by now: known resources keep their id, new ones are added."""
+    return _published_after_merge(spark, data_dir, cut_lineage(enrich_gold(spark, data_dir)))
+
+
+def merge_cost_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published cost fact with gold in place of its own period, under the lasting ids of the merged dimension."""
+    gold = cut_lineage(enrich_gold(spark, data_dir))
+    return star.merge_fact(_fact(spark, data_dir), cut_lineage(_published_after_merge(spark, data_dir, gold)), gold)[0]
+
+
 # ---------------------------------------------------------------- reports
 
 
