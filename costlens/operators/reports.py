@@ -187,3 +187,35 @@ def resource_lifespans(fact: DataFrame) -> DataFrame:
     )
     latest = fact.select(F.max("UsageDate")).scalar()
     return spans.withColumn("is_active", F.coalesce(F.col("last_poll") == latest, F.lit(False)))
+
+
+def budget_outlook(dim: DataFrame, fact: DataFrame, days: int = 30) -> DataFrame:
+    """``resourcegroup, total_cost, forecast_cost``: what each group will cost over the next ``days`` days.
+
+    A straight line through a group's daily closing costs is carried on after
+    the last complete day; the latest day in the facts counts as unfinished.
+    Days without cost are zero: they add nothing to the sums that the line
+    follows from, so no rows are made for them. One complete day gives no forecast.
+    """
+    dated = fact.where(F.col("UsageDate").isNotNull())
+    first, latest = (C.utc_day(dated.select(pick("UsageDate")).scalar()) for pick in (F.min, F.max))
+    per_id = (
+        last_per_day(dated)
+        .where(F.col("usage_day") < latest)
+        .withColumn("__x", F.date_diff("usage_day", first).cast("double"))
+        .groupBy("Id")
+        .agg(F.sum("PreTaxCost").alias("__y"), F.sum(F.col("__x") * F.col("PreTaxCost")).alias("__xy"))
+    )
+    sums = (
+        per_id.join(dim.select("Id", "ResourceGroup"), "Id", "left")
+        .groupBy(F.col("ResourceGroup").alias("resourcegroup"))
+        .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("__y", "__xy")])
+        .withColumn("__n", F.date_diff(latest, first).cast("double"))
+    )
+    n, total = F.col("__n"), F.col("__y")
+    slope = (F.col("__xy") - (n - 1) / 2 * total) / (n * (n * n - 1) / 12)
+    # From the middle of the complete days to the middle of the coming ones.
+    ahead = (n + days) / 2
+    return sums.select(
+        "resourcegroup", total.alias("total_cost"), F.when(n >= 2, days * (total / n + slope * ahead)).alias("forecast_cost")
+    )

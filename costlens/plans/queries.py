@@ -340,6 +340,11 @@ def resource_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.resource_group_share(resource_group_totals(spark, data_dir))
 
 
+def budget_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each resource group will cost over the next 30 days."""
+    return reports.budget_outlook(_dim(spark, data_dir), _fact(spark, data_dir))
+
+
 def resource_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resource names ranked by total cost."""
     return reports.resource_ranking(resource_name_totals(spark, data_dir))
@@ -467,6 +472,11 @@ def archive_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.daily_group_totals(_table(spark, data_dir, "archive_lines"))
 
 
+def reconcile_archive_with_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived daily costs against the last polls of the same days, to find days that need a backfill."""
+    return checks.reconcile_archive(_table(spark, data_dir, "archive_lines"), daily_resource_cost(spark, data_dir))
+
+
 def backfill_archive_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a backfill from the exports appends to bronze."""
     lines = archive.archive_messages(_table(spark, data_dir, "archive_lines"))
