@@ -1,14 +1,13 @@
 """Phrases of two or three words that belong together, per language.
 
 A phrase scores high where its parts seldom occur without each other. Only
-phrases found often enough count, and they are mined in two passes. The
-documents are dealt into a few shards, and each shard's word pairs are counted
-completely, by hash. A pair that reaches the support in the corpus reaches
-its share of it in at least one shard, so the pairs frequent in some shard hold
-all that matter. Their union fits a bitmap of fixed size. The second
-pass counts exactly, by their text, every word, every pair in the
-bitmap, and every three words whose two pairs are both in it. Pairs that share
-a bit of the bitmap with a frequent one are counted too and then dropped.
+phrases found often enough count. The documents are dealt into a few shards,
+and each shard's phrases are counted completely, by hash: first word pairs, then
+triples whose two pairs are frequent. A phrase that reaches the support in the
+corpus reaches its share of it in at least one shard, so those frequent in some
+shard hold all that matter. Their union is kept in bitmaps of fixed size. A last
+pass counts every word and every phrase in a bitmap exactly, by its text.
+Phrases that share a bit with a frequent one are counted too and then dropped.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +36,10 @@ SHARDS = 4
 # Words counted together in a task before their counts are passed on.
 CHUNK_WORDS = 1 << 22
 _CHUNK_VOCABULARY = 1 << 20
-# Bits of the bitmap of frequent pairs, in slices that are built apart. More pairs than fit cost work, not accuracy.
-_BITMAP_BITS, _SLICE_BITS = 27, 20
+# Bits of a mined phrase's hash, and of a bitmap, which is built in slices. More phrases than fit cost work, not accuracy.
+_HASH_BITS, _BITMAP_BITS, _SLICE_BITS = 40, 27, 20
 
-# Words are parted by spaces and tabs, pieces by these signs; \\xff is in no text.
+# Words are parted by spaces and tabs, pieces by these signs; \xff is in no text.
 _BREAK = b"\xff"
 _SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _BREAK * 10 + b" ")
 _ROWS = 1 << 16
@@ -78,85 +77,110 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_words: int) -> Iterator[_Ch
         yield chunk
 
 
-def _pair_hash(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for two words of a language, from the words' own hashes."""
-    own = np.uint64(xxhash.xxh64_intdigest(lang))
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F) + own
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for two, in order."""
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)
     return mixed ^ mixed >> np.uint64(29)
 
 
-def _mine_pairs(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """(``shard``, ``h``, ``n``): how often each word pair occurs, in parts to be added up."""
+def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes >> np.uint64(64 - _BITMAP_BITS)
+    return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+class _Phrases:
+    """The distinct pairs of a language in a chunk, and the word triples whose two pairs are in a bitmap."""
+
+    def __init__(self, lang: str, parts: list[np.ndarray], hashes: np.ndarray) -> None:
+        self.words, self.hashes = np.concatenate(parts), hashes
+        real = self.words > 0
+        self.at = np.flatnonzero(real[:-1] & real[1:])
+        keys = self.words[self.at] << 32 | self.words[self.at + 1]
+        self.pairs, self.which, self.n_pairs = np.unique(keys, return_inverse=True, return_counts=True)
+        seed = np.array([xxhash.xxh64_intdigest(lang)], np.uint64)
+        self.pair_hashes = _mixed(_mixed(hashes[self.pairs >> 32], hashes[self.pairs & 0xFFFFFFFF]), seed)
+
+    def triples(self, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First pair (its place in ``pairs``), third word, count and hash of each distinct triple."""
+        known = np.flatnonzero(_in(bitmap, self.pair_hashes)[self.which])
+        first = known[:-1][(np.diff(known) == 1) & (np.diff(self.at[known]) == 1)]
+        keys, n = np.unique(self.which[first] << 32 | self.words[self.at[first] + 2], return_counts=True)
+        pair, third = keys >> 32, keys & 0xFFFFFFFF
+        return pair, third, n, _mixed(self.pair_hashes[pair], self.hashes[third])
+
+
+def _mine(docs: DataFrame, chunk_words: int, pairs: Broadcast | None = None) -> DataFrame:
+    """(``shard``, ``h``, ``n``): how often each word pair occurs, or with a bitmap of pairs each triple of them.
+
+    The counts of a shard are in parts, to be added up. ``h`` is the upper part of a hash, which takes less room.
+    """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
         for chunk in _chunks(batches, chunk_words):
             hashes = chunk.hashes()
             for lang, parts in chunk.parts.items():
-                words = np.concatenate(parts)
-                both = (words[:-1] > 0) & (words[1:] > 0)
-                pairs, n = np.unique(words[:-1][both] << 32 | words[1:][both], return_counts=True)
-                h = _pair_hash(lang, hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF]).view(np.int64)
-                table = pa.table({"shard": np.full(len(h), shard, np.int32), "h": h, "n": n})
+                found = _Phrases(lang, parts, hashes)
+                n, h = (found.n_pairs, found.pair_hashes) if pairs is None else found.triples(pairs.value)[2:]
+                table = pa.table({"shard": np.full(len(h), shard, np.int32), "h": (h >> np.uint64(64 - _HASH_BITS)).view(np.int64), "n": n})
                 yield from table.to_batches(max_chunksize=_ROWS)
 
     return docs.mapInArrow(mine, "shard int, h long, n long")
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
+def _frequent(mined: DataFrame, min_count: int) -> DataFrame:
+    """Hashes that are frequent in some shard and, by all shards' counts, may be so in the corpus."""
+    local = [F.sum(F.when(F.col("shard") == s, F.col("n")).otherwise(0)) for s in range(SHARDS)]
+    counts = mined.repartition("h").groupBy("h").agg(F.greatest(*local).alias("most"), F.sum("n").alias("n"))
+    return counts.where((F.col("most") >= -(-min_count // SHARDS)) & (F.col("n") >= min_count)).select("h")
+
+
+def _bitmap(hashes: DataFrame) -> Broadcast:
     """A bit for each hash's highest bits, built in slices; of the same size for any number of rows."""
     within = _SLICE_BITS - 3
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices: dict[int, np.ndarray] = {}
         for batch in batches:
-            bits = batch.column("h").to_numpy().view(np.uint64) >> np.uint64(64 - _BITMAP_BITS)
-            part = (bits >> np.uint64(_SLICE_BITS)).astype(np.int64)
-            for k in np.unique(part):
-                own = bits[part == k] & np.uint64((1 << _SLICE_BITS) - 1)
-                np.bitwise_or.at(slices.setdefault(int(k), np.zeros(1 << within, np.uint8)), own >> np.uint64(3), np.uint8(1) << (own & np.uint64(7)).astype(np.uint8))
-        yield pa.RecordBatch.from_pydict({"k": pa.array(slices, pa.int32()), "bits": pa.array([s.tobytes() for s in slices.values()], pa.binary())})
-
-    part = F.shiftrightunsigned("h", 64 - _BITMAP_BITS + _SLICE_BITS)
-    dealt = hashes.select("h", part.alias("part")).repartition("part").select("h")
+            bits = batch.column("h").to_numpy() >> (_HASH_BITS - _BITMAP_BITS)
+            for k in np.unique(bits >> _SLICE_BITS):
+                own = bits[bits >> _SLICE_BITS == k] & (1 << _SLICE_BITS) - 1
+                part = slices.setdefault(int(k), np.zeros(1 << within, np.uint8))
+                np.bitwise_or.at(part, own >> 3, np.left_shift(1, own & 7).astype(np.uint8))
+        columns = {"k": pa.array(slices, pa.int32()), "bits": pa.array([s.tobytes() for s in slices.values()], pa.binary())}
+        yield pa.RecordBatch.from_pydict(columns)
+
+    dealt = hashes.repartition(F.shiftright("h", _HASH_BITS - _BITMAP_BITS + _SLICE_BITS))
     whole = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8)
     for k, bits in dealt.mapInArrow(fill, "k int, bits binary").collect():  # at most 2 ** 7 slices
         whole[k << within : (k + 1) << within] |= np.frombuffer(bits, np.uint8)
-    return whole
+    return hashes.sparkSession.sparkContext.broadcast(whole)
 
 
-def _count_phrases(docs: DataFrame, frequent: np.ndarray, chunk_words: int) -> DataFrame:
+def _count_phrases(docs: DataFrame, pairs: Broadcast, triples: Broadcast, chunk_words: int) -> DataFrame:
     """(``lang``, ``words``, ``phrase``, ``n``) to be added up; ``words`` 0 is the number of all words."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
         for chunk in _chunks(batches, chunk_words):
             hashes, texts = chunk.hashes(), pa.array(list(chunk.number), pa.binary())
 
-            def rows(lang: str, parts: list[np.ndarray]) -> Iterator[pa.Table]:
-                words = np.concatenate(parts)
-                real = words > 0
-                found, n = np.unique(words[real], return_counts=True)
-                yield 0, pa.array([b""]), np.array([len(words[real])])
-                yield 1, texts.take(pa.array(found)), n
-                at = np.flatnonzero(real[:-1] & real[1:])
-                pairs, which = np.unique(words[at] << 32 | words[at + 1], return_inverse=True)
-                bits = _pair_hash(lang, hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF]) >> np.uint64(64 - _BITMAP_BITS)
-                known = (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                n = np.bincount(which, minlength=len(pairs))
-                kept = pairs[known]
-                names = pc.binary_join_element_wise(texts.take(pa.array(kept >> 32)), texts.take(pa.array(kept & 0xFFFFFFFF)), b" ")
-                yield 2, names, n[known]
-                # Three words are two known pairs in a row; the first pair is numbered to fit one key.
-                number = np.cumsum(known) - 1
-                first = np.flatnonzero(known[which])
-                first = first[:-1][(np.diff(first) == 1) & (np.diff(at[first]) == 1)]
-                triples, n = np.unique(number[which[first]] << 32 | words[at[first] + 2], return_counts=True)
-                yield 3, pc.binary_join_element_wise(names.take(pa.array(triples >> 32)), texts.take(pa.array(triples & 0xFFFFFFFF)), b" "), n
+            def text(*numbers: np.ndarray) -> pa.Array:
+                return pc.binary_join_element_wise(*[texts.take(pa.array(k)) for k in numbers], b" ")
 
             for lang, parts in chunk.parts.items():
-                for k, phrases, n in rows(lang, parts):
+                found = _Phrases(lang, parts, hashes)
+                words, n = np.unique(found.words[found.words > 0], return_counts=True)
+                two = _in(pairs.value, found.pair_hashes)
+                pair, third, n_triples, triple_hashes = found.triples(pairs.value)
+                three = _in(triples.value, triple_hashes)
+                first = found.pairs[pair[three]]
+                counted = [
+                    (0, pa.array([b""]), np.array([n.sum()])),
+                    (1, texts.take(pa.array(words)), n),
+                    (2, text(found.pairs[two] >> 32, found.pairs[two] & 0xFFFFFFFF), found.n_pairs[two]),
+                    (3, text(first >> 32, first & 0xFFFFFFFF, third[three]), n_triples[three]),
+                ]
+                for k, phrases, n in counted:
                     same = {"lang": pa.repeat(lang, len(n)), "words": np.full(len(n), k, np.int32)}
                     yield from pa.table(same | {"phrase": phrases.cast("string"), "n": n}).to_batches(max_chunksize=_ROWS)
 
@@ -171,12 +195,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, chunk_words: i
     narrow = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("string").alias("text")
     ).where(F.length("text") > 0)
-    local = [F.sum(F.when(F.col("shard") == s, F.col("n")).otherwise(0)) for s in range(SHARDS)]
-    support = -(-min_count // SHARDS)
-    pairs = _mine_pairs(narrow, chunk_words).repartition("h").groupBy("h").agg(F.greatest(*local).alias("most"), F.sum("n").alias("n"))
-    # The shards' counts also add up to what a pair can reach at most.
-    bitmap = _bitmap(pairs.where((F.col("most") >= support) & (F.col("n") >= min_count)))
-    counted = _count_phrases(narrow, bitmap, chunk_words).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a"))
+    pairs = _bitmap(_frequent(_mine(narrow, chunk_words), min_count))
+    triples = _bitmap(_frequent(_mine(narrow, chunk_words, pairs), min_count))
+    counted = _count_phrases(narrow, pairs, triples, chunk_words).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a"))
     return counted.where((F.col("a") >= min_count) | (F.col("words") == 0))
 
 
