@@ -91,15 +91,16 @@ def typed_observations(rows: DataFrame) -> DataFrame:
     )
 
 
-def activity(obs: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
+def activity(obs: DataFrame, key: Sequence[str] = NAME, latest: Column | None = None) -> DataFrame:
     """One row per key: its last poll time and whether it is active.
 
     A key is active when it has a row at the greatest poll time overall, which
     is exactly when its own last poll equals that time; so one partial
-    aggregate serves activity, closing rows and status alike.
+    aggregate serves activity, closing rows and status alike. ``latest`` is the
+    greatest poll time where ``obs`` holds only some of the keys.
     """
     last = obs.groupBy(*key).agg(F.max("UsageDate").alias("__last"))
-    latest = last.select(F.max("__last")).scalar()
+    latest = last.select(F.max("__last")).scalar() if latest is None else latest
     return last.withColumn("__active", F.coalesce(F.col("__last") == latest, F.lit(False)))
 
 

@@ -175,7 +175,7 @@ def refine_silver_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_closing_cost_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost at the global closing poll, built from bronze through silver.
 
-    Silver is materialised once (when a checkpoint folder is set) because the
+    Silver is stored once because the
     report reads it twice: for each day's closing time and for its rows.
     """
     return reports.cost_by_date(cut_lineage(refine_silver_all(spark, data_dir)))
@@ -241,8 +241,7 @@ def group_totals_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold over all of silver: trend, epoch seconds and forecast per name.
 
-    Silver is materialised once (when a checkpoint folder is set): gold reads
-    it for the forecasts and for the rows they are attached to.
+    Silver is stored once: gold reads it for the forecasts and for the rows they are attached to.
     """
     return stages.gold(cut_lineage(refine_silver_all(spark, data_dir)), scope="all")
 
@@ -260,12 +259,12 @@ def surrogate_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resource_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dimension row per resource name from gold (materialised once when a checkpoint folder is set)."""
+    """One dimension row per resource name from gold."""
     return star.resource_dimension(cut_lineage(enrich_gold(spark, data_dir)))
 
 
 def cost_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cost fact per gold row (gold materialised once when a checkpoint folder is set)."""
+    """One cost fact per gold row (gold is stored once)."""
     return star.cost_fact(cut_lineage(enrich_gold(spark, data_dir)))
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens import schemas
+from costlens.functions import columns as C
 from costlens.operators import forecast as fc
 from costlens.operators import ingest, series, star
 
@@ -34,13 +35,16 @@ def bronze(new: DataFrame, old: DataFrame | None = None, on: str | dt.date | Non
     return ingest.new_bronze_rows(batch, same_day)
 
 
-def silver(bronze_rows: DataFrame, scope: str = "latest", key: Sequence[str] = NAME) -> DataFrame:
+def silver(
+    bronze_rows: DataFrame, scope: str = "latest", key: Sequence[str] = NAME, latest: Column | None = None
+) -> DataFrame:
     """Refine bronze into silver.
 
     ``scope='latest'`` refines the greatest ingest date only; ``scope='all'``
     refines every date, keeping each message once under its greatest date.
     Names with a row at the scope's greatest poll time are active; every last
     row of an inactive name gets a zero-cost closing row at the next midnight.
+    ``latest`` is that poll time where ``bronze_rows`` are those of some resources only.
     """
     if scope == "latest":
         rows = series.latest_partition(bronze_rows)
@@ -50,7 +54,7 @@ def silver(bronze_rows: DataFrame, scope: str = "latest", key: Sequence[str] = N
         raise ValueError(f"unknown scope {scope!r}")
     key = list(key)
     obs = series.typed_observations(rows)
-    summary = series.activity(obs, key)
+    summary = series.activity(obs, key, latest)
     closed = series.with_tombstones(obs, summary, key)
     labelled = series.resource_status(closed, summary, key)
     tie_break = [c for c in series.SILVER_TIE_BREAK + ["ResourceName"] if c not in key]
@@ -75,3 +79,20 @@ def star_schema(gold_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resource dimension and cost fact sharing one set of surrogate ids."""
     ids = star.surrogate_ids(gold_rows)
     return star.resource_dimension(gold_rows, ids), star.cost_fact(gold_rows, ids)
+
+
+def changed_resources(messages: DataFrame, stored: DataFrame, new: DataFrame) -> tuple[DataFrame, Column]:
+    """The resources (``ResourceName``) whose silver rows a batch of bronze rows changes, and the latest poll by then.
+
+    ``messages`` are the bronze rows taken so far, ``stored`` is the silver made
+    of them and ``new`` holds the rows of one more ingest date. A batch changes
+    the resources it has messages of, and, where it brings a later poll, those
+    that were active until then.
+    """
+    last_poll = F.max(C.parse_minute("UsageDate"))
+    before, now = (rows.select(last_poll).first()[0] for rows in (messages, new))
+    changed = new.select(C.resource_name("ResourceId").alias("ResourceName"))
+    if now is not None and before is not None and now > before:
+        changed = changed.unionByName(stored.where(F.col("StatusRecourse") == schemas.ACTIVE).select("ResourceName"))
+    latest = max((t for t in (before, now) if t is not None), default=None)
+    return changed.distinct(), F.lit(latest).cast("timestamp")
