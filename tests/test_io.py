@@ -37,8 +37,8 @@ def test_landed_messages_round_trip(spark, scratch_dir):
     keyed = rows.withColumn("landing_key", F.lit("inbound/vm_2025_07_11_10_05.json"))
     inbound_folder.land_messages(keyed.withColumn("offset", F.lit(7)), path, "a")
     assert [r.asDict() for r in inbound_folder.read_inbound(spark, path).select(*rows.columns).collect()] == [r.asDict() for r in rows.collect()]
-    with open(next(os.path.join(path, "batch-a.json", n) for n in os.listdir(os.path.join(path, "batch-a.json")) if n.startswith("part"))) as file:
-        assert set(json.loads(file.read())) == set(schemas.MESSAGE_COLUMNS)
+    written = spark.read.text(os.path.join(path, "batch-a.json")).collect()
+    assert [set(json.loads(r.value)) for r in written] == [set(schemas.MESSAGE_COLUMNS)]
 
 
 def test_missing_layer_reads_as_empty_with_its_schema(spark, scratch_dir):
