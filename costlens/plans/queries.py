@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions import columns as C
-from costlens.operators import checks, ingest, reports, series, star, usage
+from costlens.operators import checks, daily, ingest, reports, series, star, usage
 from costlens.operators import forecast as fc
 from costlens.operators.keys import first_per_key
 from costlens.plans import config, stages
@@ -183,19 +183,27 @@ def daily_closing_cost_from_bronze(spark: SparkSession, data_dir: str) -> DataFr
 
 def daily_resource_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's newest snapshot of every day."""
-    rows = _bronze(spark, data_dir).withColumn("last_poll", C.parse_minute("UsageDate")).where(
-        F.col("ResourceId").isNotNull() & F.col("last_poll").isNotNull()
-    )
-    order = [
-        F.col("last_poll").desc(),
-        F.col("PreTaxCost").desc_nulls_last(),
-        F.col("ResourceGroup").asc_nulls_last(),
-        F.col("Currency").asc_nulls_last(),
-    ]
-    dated = rows.withColumn("usage_day", C.utc_day("last_poll"))
-    return first_per_key(dated, ["ResourceId", "usage_day"], order).select(
-        "ResourceId", "usage_day", "ResourceGroup", "Currency", "PreTaxCost", "last_poll"
-    )
+    return daily.resource_cost_per_day(_bronze(spark, data_dir))
+
+
+def hourly_group_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each resource group spent hour by hour, to see when cost arises."""
+    return daily.hourly_group_spend(_bronze(spark, data_dir))
+
+
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's daily change in cost by new, stopped and continuing resources, to show where to save."""
+    return daily.cost_change_drivers(_bronze(spark, data_dir))
+
+
+def daily_cost_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day was known to cost as of every ingest date, to explain changed reports."""
+    return daily.daily_cost_restatements(_bronze(spark, data_dir))
+
+
+def day_end_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each resource group will have cost by midnight, judged by earlier days."""
+    return daily.day_end_outlook(_bronze(spark, data_dir))
 
 
 def group_totals_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ numbered anew, so reports should be read before or after a publish, not during i
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.operators import reports
@@ -63,6 +66,21 @@ def create_report_views(spark: SparkSession, database: str) -> list[str]:
     return list(VIEW_SQL)
 
 
+def read_report_views(spark: SparkSession, database: str) -> DataFrame:
+    """Every row of the four report views as ``view_name``, ``item`` (day, group or name) and its ``value``."""
+    shown = {
+        VIEW_COST_BY_DATE: (F.date_format("usagedate", "yyyy-MM-dd"), "pretaxcost_sum"),
+        VIEW_GROUP_TOTALS: (F.col("resourcegroup"), "total_pretaxcost"),
+        VIEW_NAME_TOTALS: (F.col("resourcename"), "total_pretaxcost"),
+        VIEW_INFORMATION: (F.col("resourcename"), "previsaoproxima"),
+    }
+    rows = [
+        spark.table(f"`{database}`.`{view}`").select(F.lit(view).alias("view_name"), item.alias("item"), F.col(value).alias("value"))
+        for view, (item, value) in shown.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def ensure_serving_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the serving database and both tables if they are missing.
 
