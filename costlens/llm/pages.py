@@ -4,34 +4,37 @@ The article of a page is the container around all its larger stretches of text
 outside links and page furniture, headline included. Pages vote for the
 generalised path (tags with their classes, digits removed) of that container;
 votes are counted per host, and each page is extracted again from the path that
-won on its host.
+won on its host. A path is kept as a short digest, and a page is read in one
+pass, so the time for a page grows with its length however deep its tags nest.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.storage import checkpointed
+from costlens.llm.storage import shared_folder
 
 # Text of a container over that of the largest one from which on it is a part of the article.
 LEAST_SHARE = 0.05
 # Winning paths kept for a host, tried in order.
 PATHS_PER_HOST = 8
-# Hosts whose paths are sent to every task; with more, pages are joined by host.
-BROADCAST_HOSTS = 20_000
 
+# A quote that no white space or end of tag follows is not closed; its tag ends at the next one.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title|select|option)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title|select|option)\b[^>]*+(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>(?:\"[^\"]*+\"(?=[\s/>])|'[^']*+'(?=[\s/>])|[^<>])*+)(?:>|(?=<))"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
@@ -63,7 +66,8 @@ class _Open:
     skip: bool
     link: bool
     box: int  # number of the box that takes its text
-    edge: bool  # whether it is a container
+    edge: int  # place of the innermost container on the stack, itself included
+    p: int  # place of the paragraph open in that container, or 0
 
 
 @dataclass
@@ -77,15 +81,21 @@ class _Box:
     text: int = 0
     blocks: int = 0
     headline: bool = False
+    inside: bool = False  # whether it is an article or main, or lies in one
     parts: list[str] = field(default_factory=list)
 
 
 def _boxes(page: str) -> list[_Box]:
     """The boxes of a page in order, each with the text it directly holds; furniture is empty."""
     boxes: list[_Box] = [_Box("", None)]
-    stack = [_Open("", "", False, False, 0, False)]
+    stack = [_Open("", "", False, False, 0, 0, 0)]
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag is on the stack
     at = 0
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop().tag].pop()
+
     def text(piece: str) -> None:
         top = stack[-1]
         if not piece or top.skip:
@@ -111,15 +121,12 @@ def _boxes(page: str) -> list[_Box]:
         if tag not in _INLINE:
             line()
         if m["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            edge = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].edge), 0)
-            if depth and (depth >= edge or tag not in _INLINE | {"p", "li"}):
-                del stack[depth:]
+            depth = places[tag][-1] if places[tag] else 0
+            if depth and (depth >= stack[-1].edge or tag not in _INLINE and tag not in ("p", "li")):
+                close(depth)
             continue
-        if tag in _CLOSES_P:
-            p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p" or stack[i].edge), 0)
-            if p and stack[p].tag == "p":
-                del stack[p:]
+        if tag in _CLOSES_P and stack[-1].p:
+            close(stack[-1].p)
         if tag in _VOID or m["rest"].endswith("/") and tag not in _CONTAINERS:
             continue
         named = {k.lower(): v.strip("\"'") for k, v in reversed(_ATTRIBUTE.findall(m["rest"]))} if m["rest"] else {}
@@ -132,61 +139,77 @@ def _boxes(page: str) -> list[_Box]:
         box, path = above.box, above.path
         if tag in _CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).lower().split())])
-            path = f"{above.path}/{kind}"
+            path = xxhash.xxh3_128_hexdigest(f"{above.path}/{kind}")
         if not skip and (tag in _CONTAINERS or doubt is not None):
             box = len(boxes)
             remark = tag == "article" and _REMARKS_NAME.search(words)
-            boxes.append(_Box(path if tag in _CONTAINERS else None, above.box, "" if remark else tag, doubt))
+            own = "" if remark else tag
+            inside = own in ("article", "main") or boxes[above.box].inside
+            boxes.append(_Box(path if tag in _CONTAINERS else None, above.box, own, doubt, inside=inside))
             boxes[above.box].parts.append(f"\0{box}\0")  # its text belongs here
         if tag == "p" and not skip:
             boxes[box].blocks += 1
-        stack.append(_Open(tag, path, skip, above.link or tag == "a", box, tag in _CONTAINERS))
+        place = len(stack)
+        edge = place if tag in _CONTAINERS else above.edge
+        p = place if tag == "p" else 0 if edge == place else above.p
+        stack.append(_Open(tag, path, skip, above.link or tag == "a", box, edge, p))
+        places[tag].append(place)
     text(page[at:])
     if any(b.doubt is not None for b in boxes):
         _clear_furniture(boxes)
     return boxes
 
 
-def _clear_furniture(boxes: list[_Box]) -> None:
-    """Empty the boxes that look like furniture, but for those around an article or most of the page's paragraphs."""
-    text, blocks, headline = ([getattr(b, k) for b in boxes] for k in ("text", "blocks", "headline"))
+def _summed(boxes: list[_Box], own: list[int]) -> list[int]:
+    """For every box, the sum of ``own`` over it and the boxes in it."""
+    total = list(own)
     for i in range(len(boxes) - 1, 0, -1):
-        up = boxes[i].parent
-        text[up], blocks[up], headline[up] = text[up] + text[i], blocks[up] + blocks[i], headline[up] or headline[i]
+        total[boxes[i].parent] += total[i]
+    return total
+
+
+def _clear_furniture(boxes: list[_Box]) -> None:
+    """Empty the boxes that look like furniture, but for those around an article or most of the page's paragraphs.
+
+    A header with a headline belongs to the article if it lies in one, or if the page has no other headline.
+    """
+    text, blocks, headlines = (_summed(boxes, [int(getattr(b, k)) for b in boxes]) for k in ("text", "blocks", "headline"))
     longest = max((text[i] for i, b in enumerate(boxes) if b.tag == "article"), default=0)
-    holds = [b.tag == "main" or b.tag == "article" and 2 * text[i] >= longest for i, b in enumerate(boxes)]
-    for i in range(len(boxes) - 1, 0, -1):
-        holds[boxes[i].parent] |= holds[i]
+    holds = _summed(boxes, [int(b.tag == "main" or b.tag == "article" and 2 * text[i] >= longest) for i, b in enumerate(boxes)])
     gone = [False] * len(boxes)
     for i, b in enumerate(boxes[1:], 1):
         most = 2 * blocks[i] > blocks[0] and not _REMARKS_NAME.search(b.doubt or "")
-        kept = b.doubt is None or holds[i] or most or b.tag == "header" and headline[i]
-        gone[i] = gone[b.parent] or not kept
+        titles = b.tag == "header" and headlines[i] and (b.inside or headlines[i] == headlines[0])
+        gone[i] = gone[b.parent] or not (b.doubt is None or holds[i] or most or titles)
         if gone[i]:
             b.text, b.blocks, b.headline, b.parts = 0, 0, False, []
 
 
+def _main_article(boxes: list[_Box], among: list[int]) -> int | None:
+    """Of the boxes ``among``, the article with over half of the text in articles and every headline of the page."""
+    text, headlines = (_summed(boxes, [int(getattr(b, k)) for b in boxes]) for k in ("text", "headline"))
+    outer = [i for i in among if boxes[i].tag == "article"]
+    whole = sum(b.text for b in boxes if b.inside)
+    return next((i for i in outer if 2 * text[i] > whole and headlines[i] == headlines[0]), None)
+
+
 def _article(boxes: list[_Box]) -> int:
-    """The container around the headline and every stretch of text of some length, out to the enclosing article or main."""
-
-    def line(i: int | None) -> list[int]:
-        """A box and those around it, outermost first."""
-        out = []
-        while i is not None:
-            out.append(i)
-            i = boxes[i].parent
-        return out[::-1]
-
-    marked = [False] * len(boxes)
-    for i, b in enumerate(boxes):
-        marked[i] = b.tag in ("article", "main") or i > 0 and marked[b.parent]
-    inside = sum(b.text for b, m in zip(boxes, marked, strict=True) if m)
-    own = [i for i, b in enumerate(boxes) if b.text and (marked[i] or 2 * inside < sum(x.text for x in boxes))]
+    """The container around the headline and every stretch of text of some length, out to the enclosing article or main.
+
+    Beside one article with most of the text, others are teasers.
+    """
+    inside, every = sum(b.text for b in boxes if b.inside), sum(b.text for b in boxes)
+    own = [i for i, b in enumerate(boxes) if b.text and (b.inside or 2 * inside < every)]
     if not own:
         return 0
+    if 2 * inside >= every and (one := _main_article(boxes, range(len(boxes)))) is not None:
+        return one
     least = max(boxes[i].text for i in own) * LEAST_SHARE
-    lines = [line(i) for i in own if boxes[i].text >= least or boxes[i].headline]
-    around = [same[0] for same in zip(*lines, strict=False) if len(set(same)) == 1]
+    large = [0] * len(boxes)
+    for i in own:
+        large[i] = int(boxes[i].text >= least or boxes[i].headline)
+    held = _summed(boxes, large)
+    around = [i for i, n in enumerate(held) if n == held[0]]  # outermost first
     for tag in ("article", "main"):
         if found := [i for i in around if boxes[i].tag == tag]:
             return found[0]
@@ -219,8 +242,10 @@ def extract(page: str | None, paths: list[str]) -> str:
         return ""
     boxes = _boxes(page.replace("\0", ""))
     for path in paths:
-        own = [_text(boxes, i) for i, b in enumerate(boxes) if b.path == path]
-        if any(own):
+        same = [i for i, b in enumerate(boxes) if b.path == path]
+        if len(same) > 1 and (one := _main_article(boxes, same)) is not None:
+            same = [one]
+        if any(own := [_text(boxes, i) for i in same]):
             return " ".join(filter(None, own))
     return _text(boxes, _article(boxes))
 
@@ -231,6 +256,9 @@ def main_text(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> DataFra
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored. A NULL or empty page gives an empty text. Pages without a
     readable host share one vote. Ties between paths go to the first in order.
+    A page with none of its host's ``paths_per_host`` best paths is extracted
+    from the container it voted for. Repeated rows are extracted alike, and an
+    empty table gives an empty one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
@@ -247,10 +275,12 @@ def main_text(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> DataFra
         .groupBy(F.col("host").alias("on"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "path"))).getField("path").alias("paths"))
     )
-    won = checkpointed(won)
-    few = won.count() <= BROADCAST_HOSTS
+    # Read back from files, whose size tells Spark how to join them.
+    folder = f"{shared_folder(pages.sparkSession)}/host-paths-{uuid.uuid4().hex}"
+    won.write.parquet(folder)
+    won = pages.sparkSession.read.parquet(folder)
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    matched = rows.join(F.broadcast(won) if few else won, F.col("host") == F.col("on"), "left")
+    matched = rows.join(won, F.col("host") == F.col("on"), "left")
 
     @F.pandas_udf("string")
     def text_of(page: pd.Series, paths: pd.Series) -> pd.Series:

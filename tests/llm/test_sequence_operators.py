@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -180,6 +181,34 @@ def test_an_article_in_several_containers_is_whole(tag):
     assert pages.extract(page, [pages.vote(page)]) == f"Head Intro {PLAIN} {PLAIN} Caption"
 
 
+def test_the_header_of_the_site_goes_and_that_of_the_article_stays():
+    site = "<header><h1>Site name</h1><p>Tagline</p></header>"
+    page = f"<body>{site}<article><header><h1>Head</h1></header>{LONG}</article></body>"
+    assert pages.extract(page, [pages.vote(page)]) == f"Head {PLAIN}"
+    alone = f"<body><div><header><h1>Head</h1></header>{LONG}</div></body>"
+    assert pages.extract(alone, [pages.vote(alone)]) == f"Head {PLAIN}"
+
+
+@pytest.mark.parametrize("kind", ["", ' class="teaser"'])
+def test_teasers_beside_an_article_go(kind):
+    teaser = f"<article{kind}><p>Part 1 of another text, in short.</p></article>"
+    page = f"<body><main>{teaser}<article><h1>Head</h1>{LONG}</article>{teaser}</main></body>"
+    assert pages.extract(page, [pages.vote(page)]) == f"Head {PLAIN}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<div>a" * 50_000, "<span>a" * 50_000, "<p><b>a</i>" * 50_000, '<div class="x>a</div> ' * 50_000, '<div class="x ' * 50_000, "<script " * 50_000, "<!x" * 50_000],
+)
+def test_time_grows_with_the_length_of_broken_pages(page):
+    def seconds(text):
+        start = time.process_time()
+        pages.extract(text, [pages.vote(text) or ""])
+        return time.process_time() - start
+
+    assert seconds(page) < 20 * max(seconds(page[: len(page) // 5]), 0.05)
+
+
 def test_assignment_fills_every_sequence():
     rng = random.Random(0)
     lengths = np.array([rng.randint(1, 99) for _ in range(200)])
