@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal numbers, dates, addresses and secrets.
 
-What is found is checked (card numbers by their check digit, network addresses
+What is found is checked (card and account numbers by their check digits, network addresses
 by their range, dates by the calendar) and then replaced through a keyed
 Feistel network over its own format: a card number becomes another valid card
 number, a date another date. The mapping is one to one, so equal values get
@@ -16,17 +16,27 @@ from pyspark.sql import functions as F
 _ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+_HEX = "[0-9A-Fa-f]{1,4}"
+# What access keys of common services start with.
+_TOKEN_START = "AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk-"
+# Calling codes: one digit for zones 1 and 7, two for these, three for all others.
+_CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 # What is looked for, by kind; earlier kinds win where two start at the same place.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![\w])[0-9A-Fa-f]{32,}+(?![\w])",
+    "token": rf"(?<!\w)(?:(?:AKIA|ASIA)[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36,}}+|xox[abprs]-[0-9A-Za-z-]{{20,}}+|sk-[0-9A-Za-z]{{20,}}+)(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
+    "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\w:])",
     "phone": r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?<!\d)\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-    r"|(?<![\w+.-])(?:\+\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{9,15}(?!\w)",
-    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    r"|(?<![\w+.-])(?:\+\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{9,15}(?!\w)"
+    r"|(?<![\w+])\+(?=(?:[ .()-]{0,3}\d){8,15}(?![ .-]?\d))\d{1,3}(?:[ .-]\(?\d{1,8}\)?){1,6}(?!\w)|(?<![\w+.-])[2-9]\d{9}(?![\w-]|\.\d)",
+    "ssn": r"(?<![\w-])\d{3}(?:-\d\d-| \d\d )\d{4}(?![\w-])",
     "ip": rf"(?<![\w.-]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w-]|\.\d)",
     "date": r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d?-\d\d?(?=[Tt]\d)|(?:(?:19|20)\d\d(?:-\d\d?-|/\d\d?/)\d\d?"
     r"|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-)(?:19|20)\d\d)(?![\w/-]))",
-    "card": r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?![\w-])",
+    "card": r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])",
 }
 # Dates from this one on are permuted among as many days as the square of the side.
 _FIRST_DAY, _SIDE = "1900-01-01", 270
@@ -93,13 +103,21 @@ def check_digit(head: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _into_format(original: Column, digits: Column) -> Column:
-    """``digits`` in place of those of ``original``."""
-    nth = lambda i: F.length(F.regexp_replace(F.substr(original, F.lit(1), i + 1), r"\D", ""))
-    put = lambda c, i: F.when(c.between("0", "9"), F.substr(digits, nth(i), F.lit(1))).otherwise(c)
+def _into_format(original: Column, characters: Column, other: str = r"\D") -> Column:
+    """``characters`` in place of those of ``original``, which keeps those that match ``other``."""
+    nth = lambda i: F.length(F.regexp_replace(F.substr(original, F.lit(1), i + 1), other, ""))
+    put = lambda c, i: F.when(c.rlike(other), c).otherwise(F.substr(characters, nth(i), F.lit(1)))
     return F.array_join(F.transform(F.split(original, ""), put), "")
 
 
+def account_check(country: Column, account: Column) -> Column:
+    """The two check digits of an international account number."""
+    value = lambda c: F.when(c.between("0", "9"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    add = lambda a, c: _let(value(c), lambda v: (a * F.when(v > 9, 100).otherwise(10) + v) % 97)
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
 def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
@@ -117,10 +135,20 @@ def pseudonym(found: Column, key: str) -> Column:
         return F.concat(permute_characters(local, key + "email"), F.substr(v, F.length(local) + 1, F.length(v)))
 
     def phone(v: Column) -> Column:
-        country = F.regexp_extract(v, r"^\+\d{1,3}(?=[ .(-])", 0)
+        country = F.regexp_extract(v, f"^{_CALLING_CODE}", 0)
         rest = F.substr(v, F.length(country) + 1, F.length(v))
         return F.concat(country, _into_format(rest, permute_characters(F.regexp_replace(rest, r"\D", ""), key + "phone")))
 
+    def token(v: Column) -> Column:
+        start = F.regexp_extract(v, f"^(?:{_TOKEN_START})", 0)
+        return F.concat(start, permute_characters(F.substr(v, F.length(start) + 1, F.length(v)), key + "token"))
+
+    def iban(v: Column) -> Column:
+        plain = F.replace(v, F.lit(" "), F.lit(""))
+        country, account = F.left(plain, F.lit(2)), F.substr(plain, F.lit(5), F.length(plain))
+        new = _let(permute_characters(account, key + "iban"), lambda a: F.concat(country, account_check(country, a), a))
+        return F.when(F.substr(plain, F.lit(3), F.lit(2)) == account_check(country, account), _into_format(v, new, " "))
+
     def ip(v: Column) -> Column:
         o = F.transform(F.split(v, r"\."), lambda x: x.cast("long"))
         return _let(
@@ -174,6 +202,9 @@ def pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), cased(found, email))
         .when(found.rlike(whole("secret")), cased(found, lambda v: permute_characters(v, key + "secret", 6)))
+        .when(found.rlike(whole("token")), token(found))
+        .when(found.rlike(whole("iban")), iban(found))
+        .when(found.rlike(whole("ipv6")), cased(found, lambda v: permute_characters(v, key + "ipv6", 6)))
         .when(found.rlike(whole("ip")), ip(found))
         .when(found.rlike(whole("date")), date(found))
         .when(found.rlike(whole("ssn")), _into_format(found, permute_characters(F.regexp_replace(found, r"\D", ""), key + "ssn")))
@@ -205,7 +236,7 @@ def pseudonymised(text: Column, key: str) -> Column:
 def hide_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all columns and rows stay as they are otherwise.
 
-    NULL and empty texts stay. Numbers that fail their check (a card number
+    NULL and empty texts stay, and an empty table gives an empty one. Numbers that fail their check (a card number
     with a wrong check digit, the 31st of June) are not personal data and stay.
     """
     return docs.withColumn("text", pseudonymised(F.col("text"), key)["text"])

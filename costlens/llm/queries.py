@@ -6,6 +6,8 @@ Each function takes (spark, data_dir), reads whole tables and returns the full r
 from __future__ import annotations
 
 import hashlib
+import secrets
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,10 @@ from costlens.llm import (
     suffixes,
     vptree,
 )
+from costlens.llm.storage import shared_folder
 from costlens.llm.tokens import PIECES_FILE, vocabulary_path
 
-# Names the pseudonym mapping; set spark conf costlens.llm.pseudonymKey to a secret of your own.
-_DEFAULT_KEY = "costlens"
+_KEY_SETTING = "costlens.llm.pseudonymKey"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,7 +37,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get("costlens.llm.pseudonymKey", _DEFAULT_KEY)
+    """The secret behind the pseudonyms: the setting ``costlens.llm.pseudonymKey``, else a random one.
+
+    A random key is stored in the shared folder, so later runs with the same folder use it again.
+    """
+    if key := spark.conf.get(_KEY_SETTING, None):
+        return key
+    path = f"{spark.conf.get('spark.checkpoint.dir', None) or shared_folder(spark)}/pseudonym-key"
+    warnings.warn(f"{_KEY_SETTING} is not set; pseudonyms follow a random key in {path}", stacklevel=2)
+    spark.createDataFrame([(secrets.token_hex(32),)], "value string").coalesce(1).write.mode("ignore").text(path)
+    return spark.read.text(path).first()["value"]
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

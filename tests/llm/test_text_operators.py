@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from costlens.llm import language, pseudonyms, quality, simhash, suffixes
+from costlens.llm import language, pseudonyms, quality, queries, simhash, suffixes
 
 ODD_TEXTS = [None, "", " \t\n", "one", "two words", "é ü ñ " * 30, "12 34 !!", "a\x0bb\x0cc " * 20, "x" * 5000]
 
@@ -105,6 +105,34 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     assert re.fullmatch(r'\+1 \(\d{3}\) \d{3}-\d{4} token = "[0-9a-f]{40}"', got[3]) and "555-7713" not in got[3]
 
 
+def test_more_forms_are_replaced_and_linked_across_spellings(spark):
+    # All numbers, addresses and keys are made up for the test.
+    texts = [
+        "5551234567", "555 123-4567", "+15551234567", "+1 (555) 123 4567", "+44 20 7946 0958", "+442079460958", "3782 822463 10005", "378282246310005",
+        "2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432",
+        "123 45 6789", "123-45-6789", "AKIA" + "Q7Z2" * 4, "ghp_" + "aB3d" * 9,
+    ]
+    got = [r.text for r in pseudonyms.hide_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    for old, new in zip(texts, got, strict=True):
+        assert new != old and re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", new))) == re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", old)))
+    digits = [re.sub(r"\W", "", t) for t in got]
+    assert digits[0] == digits[1] == digits[2][1:] == digits[3][1:]
+    assert digits[4] == digits[5] and digits[4].startswith("44") and digits[6] == digits[7] and luhn(digits[6])
+    assert digits[10] == digits[11] and digits[10].startswith("GB") and digits[12] == digits[13]
+    moved = "".join(str(int(c, 36)) for c in digits[10][4:] + digits[10][:4])
+    assert int(moved) % 97 == 1
+    assert got[14].startswith("AKIA") and got[15].startswith("ghp_")
+    plain = ["GB83 WEST 1234 5698 7654 32", "std::vector and a :: b", "at 10:20:30", "1699999999 s", "5 + 3 and +1 more", "sk-learn and xox-1"]
+    assert [r.text for r in pseudonyms.hide_personal_data(frame(spark, plain), "key").orderBy("doc_id").collect()] == plain
+
+
+def test_a_random_key_is_kept_for_later_runs(spark):
+    with pytest.warns(UserWarning, match="random key"):
+        first = queries.pseudonym_key(spark)
+    with pytest.warns(UserWarning):
+        assert queries.pseudonym_key(spark) == first and len(first) == 64
+
+
 def test_dates_are_replaced_in_the_form_they_are_written_in(spark):
     # All dates are made up for the test.
     texts = ["1980-12-25T10:00:00Z", "12/25/1980", "25/12/1980", "25-12-1980", "1980/12/25", "3/4/1980", "1980-04-03", "31/06/1980", "13/13/1980"]
