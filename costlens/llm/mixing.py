@@ -26,16 +26,16 @@ _ROWS_IN_ORDER = 4096
 
 
 def _shares(sizes: DataFrame, weights: Mapping[str | None, float] | None, resolution: int, power: float) -> DataFrame:
-    """(``source``, ``q``): slots of a cycle for each source in ``sizes``, at least one."""
+    """(``source``, ``q``): slots of a cycle for each source in ``sizes`` that weighs anything, at least one."""
     if weights is None:
         weight: Column = F.pow(F.greatest(F.col("bytes"), F.lit(1)).cast("double"), F.lit(power))
     else:
         weight = F.lit(0.0)
         for name, value in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(weight)
-    weighed = sizes.select("source", weight.alias("w"))
+    weighed = sizes.select("source", weight.alias("w")).where("w > 0")
     total = weighed.agg(F.sum("w").alias("total"))
-    part = F.col("w") / F.greatest(F.col("total"), F.lit(1e-300))
+    part = F.col("w") / F.col("total")
     return weighed.join(F.broadcast(total)).select("source", F.greatest(F.lit(1), F.round(part * resolution)).cast("int").alias("q"))
 
 
@@ -81,9 +81,9 @@ def mix_sources(
     dropped or repeated. A source that runs out leaves its slots empty, which
     keeps the proportions of the others. Documents of a source follow a
     pseudo-random order fixed by their id; one longer than a block takes up the
-    following blocks too. NULL sources form a source of their own; a source
-    missing from ``weights``, or weighing zero, gets one slot a cycle. NULL and empty texts
-    take no room.
+    following blocks too. NULL sources form a source of their own. A source
+    missing from ``weights``, or weighing zero, gets no turn: its documents have a
+    NULL slot and come after all others. NULL and empty texts take no room.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     columns = [
@@ -115,11 +115,11 @@ def mix_sources(
     owned = owned.withColumnRenamed("source", "s1")
     turn = F.floor(F.col("block") / F.col("q"))
     slot = turn * F.col("slots") + F.expr("own[cast(block % q AS int)].slot")
-    out = placed.join(F.broadcast(owned), F.col("source").eqNullSafe(F.col("s1"))).withColumn("slot", slot.cast("long"))
+    out = placed.join(F.broadcast(owned), F.col("source").eqNullSafe(F.col("s1")), "left").withColumn("slot", slot.cast("long"))
     return out.select("doc_id", "source", "n_bytes", "block", "slot", "position", *(["row"] if keep else []))
 
 
 def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` sorted by :func:`mix_sources`, with its own columns only; files written from it hold that order."""
     placed = mix_sources(docs, keep=True, **settings)
-    return placed.orderBy("slot", "source", "position", "doc_id").select("row.*")
+    return placed.orderBy(F.col("slot").asc_nulls_last(), "source", "position", "doc_id").select("row.*")

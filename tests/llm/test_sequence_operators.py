@@ -103,6 +103,16 @@ def test_mixing_places_every_document(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_source_without_weight_takes_no_turn(spark):
+    rows = [(i, "x" * 100, "a" if i % 2 else f"other {i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs, {"a": 1.0}, block_bytes=100).collect()
+    assert sorted(r.slot for r in got if r.source == "a") == list(range(150))
+    assert len(got) == 300 and all(r.slot is None for r in got if r.source != "a")
+    order = [r.source for r in mixing.in_mixed_order(docs, weights={"a": 1.0}).collect()]
+    assert set(order[:150]) == {"a"}
+
+
 def plain_nearest(ids, vectors, queries, k):
     norms = np.linalg.norm(vectors, axis=1)
     out = []
