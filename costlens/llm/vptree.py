@@ -9,19 +9,19 @@ multiplied by ``factor``: one gives exact results, less skips more.
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 VECTORS_PER_SHARD = 8192
-QUERIES_PER_BLOCK = 1024
-_LEAF = 128
+QUERIES_PER_BLOCK = 65536
+_QUERIES_AT_ONCE = 4096
+_LEAF = 256
 # Rounding error that distances of unit vectors may carry: the root of what their cosine may.
 _SLACK = 1e-7
+# Rounding error between two ways to work out a cosine.
+_ROUGH = 1e-11
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, k: int) -> dict:
@@ -60,13 +60,25 @@ def search_tree(tree: dict, ids: np.ndarray, vectors: np.ndarray, k: int, factor
             return
         if len(node) == 1:
             rows = node[0]
+            # A quick product finds the pairs that may rank; only these are scored exactly.
+            rough = unit[at] @ tree["unit"][rows].T
+            least = score[at, -1]
+            new = np.isneginf(least)
+            if len(rows) > k + 1 and new.any():  # one more than k, as the query itself may be among them
+                least[new] = np.partition(rough[new], -k - 1, axis=1)[:, -k - 1]
+            q, j = np.nonzero(rough >= least[:, None] - _ROUGH)
+            other = tree["ids"][rows[j]] != ids[at[q]]
+            q, j = at[q[other]], rows[j[other]]
             # Sums in a fixed order, unlike a matrix product, give equal vectors equal scores.
-            near = np.einsum("id,jd->ij", vectors[at], tree["vectors"][rows]) / np.sqrt(square[at, None] * squares[rows])
-            near[tree["ids"][rows][None, :] == ids[at][:, None]] = -np.inf
-            near = np.hstack([score[at], near])
-            found = np.hstack([best[at], np.broadcast_to(rows, (len(at), len(rows)))])
-            order = np.lexsort((tree["ids"][found], -near), axis=1)[:, :k]
-            score[at], best[at] = np.take_along_axis(near, order, 1), np.take_along_axis(found, order, 1)
+            near = np.einsum("id,id->i", vectors[q], tree["vectors"][j]) / np.sqrt(square[q] * squares[j])
+            met = np.unique(q)
+            q, j = np.r_[np.repeat(met, k), q], np.r_[best[met].ravel(), j]
+            near = np.r_[score[met].ravel(), near]
+            order = np.lexsort((tree["ids"][j], -near, q))
+            q, j, near = q[order], j[order], near[order]
+            nth = np.arange(len(q)) - np.searchsorted(q, q)
+            first = nth < k
+            score[q[first], nth[first]], best[q[first], nth[first]] = near[first], j[first]
             return
         point, split, inside, outside = node
         away = np.linalg.norm(unit[at] - point, axis=1)
@@ -95,7 +107,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, factor: float =
     fewer rows. Vectors that are NULL, empty, zero or hold NULL or non-finite
     components take no part, nor do rows without an id; vectors of different
     length are never compared. Of queries sharing an id the smallest vector counts.
-    Every block of queries meets every shard's tree once.
+    Every block of queries meets every shard of vectors in a group of its own, whose size is bounded;
+    neither side is ever broadcast.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -106,24 +119,25 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, factor: float =
     n_shards = max(1, -(-vectors.count() // VECTORS_PER_SHARD))
     n_blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
 
-    def plant(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = pickle.dumps(build_tree(*_packed(rows), k))
-        return pd.DataFrame({"dim": rows["dim"].iloc[:1], "shard": rows["shard"].iloc[:1], "tree": [tree]})
+    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or asked.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        tree, (ids, wanted) = build_tree(*_packed(rows), k), _packed(asked)
+        steps = (slice(i, i + _QUERIES_AT_ONCE) for i in range(0, len(ids), _QUERIES_AT_ONCE))
+        return pd.concat([search_tree(tree, ids[at], wanted[at], k, factor) for at in steps])
 
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"dim": rows["dim"].iloc[:1], "block": [pickle.dumps(_packed(rows))]})
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for tree, block in zip(batch["tree"], batch["block"], strict=True):
-                yield search_tree(pickle.loads(tree), *pickle.loads(block), k, factor)
+    def met(df: DataFrame) -> GroupedData:
+        # A number of its own keeps small but costly groups from being put into a few tasks.
+        return df.repartition(n_shards * n_blocks, "dim", "shard", "block").groupBy("dim", "shard", "block")
 
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
-    trees = usable(vectors).withColumn("shard", shard).groupBy("dim", "shard").applyInPandas(plant, "dim int, shard long, tree binary")
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
+    block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(n_blocks)).cast("int")
     asked = usable(queries).groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("dim", F.size("v"))
-    number = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(n_blocks))
-    blocks = asked.withColumn("number", number).groupBy("dim", "number").applyInPandas(gather, "dim int, block binary")
-    every = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))).withColumn("shard", F.col("shard").cast("long"))
-    found = trees.join(every, ["dim", "shard"]).select("tree", "block").mapInPandas(search, "query_id long, vec_id long, score double")
+    shards = usable(vectors).withColumn("shard", shard).withColumn("block", every(n_blocks))
+    blocks = asked.withColumn("block", block).withColumn("shard", every(n_shards))
+    found = met(shards).cogroup(met(blocks)).applyInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -148,6 +148,17 @@ def test_of_many_equal_vectors_the_smallest_ids_rank_first(spark):
             assert [r.vec_id for r in got if r.query_id == q] == [i for i in copies if i != q][:5]
 
 
+def test_search_broadcasts_neither_queries_nor_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vptree, "VECTORS_PER_SHARD", 100)
+    monkeypatch.setattr(vptree, "QUERIES_PER_BLOCK", 20)
+    vectors = np.random.default_rng(2).normal(size=(600, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vptree.nearest(table.where("vec_id % 10 = 0"), table, k=3)
+    got = [(r.query_id, r.rank, r.vec_id) for r in sorted(found.collect())]
+    assert got == plain_nearest(range(600), vectors, range(0, 600, 10), 3)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_page_text_is_the_article_of_the_host_template(spark):
     def page(body):
         return (
