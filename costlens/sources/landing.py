@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions import columns as C
-from costlens.sources.messages import decode_object
+from costlens.sources.messages import decode_object, with_fields
 
 # Messages in one file that the consumer writes, so that a file fits a row when it is read.
 MESSAGES_PER_FILE = 10_000
@@ -48,10 +48,7 @@ def messages_in_files(files: DataFrame) -> DataFrame:
     is_one = ~F.contains("body", F.lit("\n")) | decode_object(F.col("body"))["valid"]
     lines = F.when(is_one, F.array("body")).otherwise(F.split("body", "\n"))
     each = pieces.select("path", F.explode(lines).alias("body")).where(F.btrim("body", whitespace) != "")
-    fields = decode_object(F.col("body"))
-    return each.select(
-        "path", "body", fields["valid"].alias("parsed"), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS]
-    )
+    return with_fields(each, F.col("body"), "path", "body", valid="parsed")
 
 
 def _whole_files(reader, folder: str) -> DataFrame:

@@ -55,6 +55,18 @@ def utf8_text(binary: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def with_fields(rows: DataFrame, text: Column, *keep: str, valid: str = "valid") -> DataFrame:
+    """The ``keep`` columns, ``valid`` and the five fields of JSON ``text``, parsed once per row.
+
+    The fields pass through a list of one item. Without it, a later condition
+    on them would be moved before this step and parse the text again for every field it names.
+    """
+    fields = decode_object(text)
+    message = F.struct(fields["valid"].alias(valid), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS])
+    parsed = rows.select(*keep, message.alias("__message"))
+    return parsed.select(*keep, F.explode(F.array("__message")).alias("__message")).select(*keep, "__message.*")
+
+
 def decode_topic(records: DataFrame, *keep: str) -> DataFrame:
     """Decode topic records (``offset``, ``timestamp``, binary ``value``) into message columns.
 
@@ -63,13 +75,7 @@ def decode_topic(records: DataFrame, *keep: str) -> DataFrame:
     false and NULL fields; resent records stay separate rows. Columns named in
     ``keep`` are passed on.
     """
-    fields = decode_object(utf8_text(F.col("value")))
-    return records.select(
-        "offset",
-        "timestamp",
-        *keep,
-        *[e.alias(n) for n, e in fields.items()],
-    )
+    return with_fields(records, utf8_text(F.col("value")), "offset", "timestamp", *keep)
 
 
 def quarantine_topic(records: DataFrame) -> DataFrame:
@@ -106,13 +112,5 @@ def read_landing_objects(objects: DataFrame, folder: str) -> DataFrame:
     An empty body gives no row; a body that is not one JSON object gives a row
     with ``parsed`` false and NULL fields.
     """
-    fields = decode_object(F.col("body"))
-    return (
-        landing_objects_in_folder(objects, folder)
-        .where(F.col("body").isNotNull() & (F.length("body") > 0))
-        .select(
-            "path",
-            fields["valid"].alias("parsed"),
-            *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS],
-        )
-    )
+    objects = landing_objects_in_folder(objects, folder).where(F.col("body").isNotNull() & (F.length("body") > 0))
+    return with_fields(objects, F.col("body"), "path", valid="parsed")

@@ -89,3 +89,9 @@ def diff_rows(
             if len(problems) >= limit:
                 break
     return problems
+
+
+def parsing_filters(df) -> list[str]:
+    """The filters of a plan that parse JSON text themselves rather than use parsed fields."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter " in line and "json" in line.lower()]

@@ -14,7 +14,7 @@ from costlens.sources import files, messages
 from costlens.sources import landing as inbound_folder
 from costlens.streaming import landing, topic
 from tests.builders import bronze
-from tests.compare import diff_rows
+from tests.compare import diff_rows, parsing_filters
 
 BODY = '{{"PreTaxCost": {cost}, "UsageDate": "2025-07-11T10:{minute:02d}", "ResourceGroup": "g", "ResourceId": "/s/x/{name}", "Currency": "BRL"}}'
 
@@ -188,3 +188,10 @@ def test_replayed_drain_batch_replaces_its_own_files(spark, scratch_dir):
 def test_a_repeated_key_has_its_last_value(spark):
     row = spark.createDataFrame([('{"PreTaxCost":1,"PreTaxCost":2}',)], "t string").select(messages.decode_object(F.col("t"))["PreTaxCost"])
     assert row.first()[0] == 2.0
+
+
+def test_messages_land_and_are_read_without_parsing_them_again(spark):
+    records = spark.createDataFrame([(None, b"{}", "t", 0, 0, None)], topic.TOPIC_RECORD)
+    assert not parsing_filters(messages.with_landing_key(messages.decode_topic(records)))
+    files = spark.createDataFrame([("a.json", "{}")], "path string, body string")
+    assert not parsing_filters(inbound_folder.messages_in_files(files).where("parsed and ResourceId is not null"))
