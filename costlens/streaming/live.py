@@ -42,11 +42,11 @@ def update_totals(batch: DataFrame, folder: str) -> None:
     """Bring the stored totals up to date with one micro-batch of topic records."""
     spark = batch.sparkSession
     newest = newest_of_day(batch).persist()
-    newest.select("ResourceId", "newest", _DAY).write.mode("append").partitionBy(_DAY).parquet(f"{folder}/log")
+    files.gathered(newest.select("ResourceId", "newest", _DAY), _DAY).write.mode("append").partitionBy(_DAY).parquet(f"{folder}/log")
     log = files.read_layer(spark, f"{folder}/log", _LOG)
     days = newest.select(_DAY).distinct()
     totals = group_totals(log.join(days, _DAY, "left_semi"))
-    replaced = totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replaced = files.gathered(totals, _DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     replaced.partitionBy(_DAY).parquet(f"{folder}/totals")
     newest.unpersist()
 

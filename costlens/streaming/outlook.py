@@ -74,20 +74,15 @@ def forecasts(days: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
     )
 
 
-def _gathered(df: DataFrame, by: str) -> DataFrame:
-    """Rows of one folder brought together, large folders in several tasks; else every task writes a file to each."""
-    return df.hint("rebalance", F.col(by))
-
-
 def _replace(df: DataFrame, folder: str, by: str) -> None:
-    _gathered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
+    files.gathered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
 
 
 def update_forecasts(batch: DataFrame, folder: str) -> None:
     """Bring the stored forecasts up to date with one micro-batch of topic records."""
     spark = batch.sparkSession
     sent = last_sent(batch).persist()
-    _gathered(sent, _DAY).write.mode("append").partitionBy(_DAY).parquet(f"{folder}/log")
+    files.gathered(sent, _DAY).write.mode("append").partitionBy(_DAY).parquet(f"{folder}/log")
     log = files.read_layer(spark, f"{folder}/log", _LOG)
     touched = log.join(sent.select(_DAY).distinct(), _DAY, "left_semi")
     _replace(day_sums(touched), f"{folder}/days", _DAY)

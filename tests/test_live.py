@@ -9,7 +9,7 @@ import random
 import pytest
 
 from costlens.streaming import live, topic
-from tests.compare import diff_rows
+from tests.compare import diff_rows, parsing_filters
 
 
 def message(cost, minute, name, group, **other):
@@ -52,3 +52,8 @@ def test_a_repeated_batch_and_an_empty_topic_change_nothing(spark, scratch_dir):
     for batch in (rows.limit(0), rows, rows, rows.where("offset < 3"), rows.limit(0)):
         live.update_totals(batch, scratch_dir)
     assert not diff_rows(live.read_totals(spark, scratch_dir).collect(), EXPECTED)
+
+
+def test_costs_are_chosen_without_parsing_messages_again(spark):
+    rows = spark.createDataFrame([(None, v.encode(), "t", 0, i, None) for i, v in enumerate(VALUES)], topic.TOPIC_RECORD)
+    assert not parsing_filters(live.newest_of_day(rows))
