@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from costlens.streaming import outlook, topic
-from tests.compare import diff_rows
+from tests.compare import diff_rows, parsing_filters
 
 
 def message(cost, at, name):
@@ -67,3 +67,8 @@ def test_a_repeated_batch_and_an_empty_one_change_nothing(spark, scratch_dir):
     for batch in (rows.limit(0), rows, rows.where("offset < 3"), rows.limit(0)):
         outlook.update_forecasts(batch, scratch_dir)
     assert not diff_rows(outlook.read_forecasts(spark, scratch_dir).collect(), list(fitted(VALUES)))
+
+
+def test_points_are_chosen_without_parsing_messages_again(spark):
+    rows = spark.createDataFrame([(None, v.encode(), "t", 0, i, None) for i, v in enumerate(VALUES)], topic.TOPIC_RECORD)
+    assert not parsing_filters(outlook.last_sent(rows))
