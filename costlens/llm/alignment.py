@@ -32,12 +32,12 @@ from costlens.llm.storage import checkpointed
 from costlens.llm.tokens import load_encoder, load_pieces, token_bytes
 
 BUCKETS = 32
-# Text encoded together; a longer document is a chunk of its own.
-CHUNK_BYTES = 8 << 20
+# Text encoded together; a longer document is a chunk of its own. A task needs about 70 times as much memory.
+CHUNK_BYTES = 2 << 20
 CHUNK_DOCS = 1 << 16
 # Runs merged at once, and pairs in a block of a run.
-FAN_IN = 64
-BLOCK_PAIRS = 1 << 16
+FAN_IN = 256
+BLOCK_PAIRS = 1 << 14
 # A record is one number: bucket, rest of the second id, first id, document within the chunk.
 _ID_BITS, _DOC_BITS = 21, 16
 _PAIR_BITS = 2 * _ID_BITS

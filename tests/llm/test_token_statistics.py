@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -52,6 +53,19 @@ def test_alignment_equals_a_plain_version(spark, monkeypatch):
     assert empty.count() == 0 and empty.schema == out.schema
 
 
+@needs_vocabulary
+def test_texts_aligned_together_need_little_memory():
+    side = alignment._Texts(vocabulary_path(), vocabulary_path(name=PIECES_FILE))
+    text = "the house " * 800
+    encoded = [side.ids(text)] * (alignment.CHUNK_BYTES // len(text))
+    tracemalloc.start()
+    rows = alignment._align(0, list(range(len(encoded))), encoded, side, len)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (rows["bucket"] < 0).sum() == len(encoded)
+    assert peak < 200 << 20
+
+
 def test_merged_runs_add_up_equal_pairs_in_order(monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_PAIRS", 5)
     random = np.random.default_rng(3)
