@@ -36,14 +36,16 @@ def latest_partition(df: DataFrame, column: str = "data_ref") -> DataFrame:
     return df.where(F.col(column) == df.select(F.max(column)).scalar())
 
 
-def one_per_message(bronze: DataFrame) -> DataFrame:
+def one_per_message(bronze: DataFrame, *kept: str) -> DataFrame:
     """Each distinct message once, with the greatest ingest date it was stored under.
 
+    ``kept`` names further columns to keep, which must be the same for all copies.
+
     The date is compared as a date (a fixed-width value, so the aggregate is
     hash-based) and returned as ``yyyy-MM-dd`` text like the stored column.
     """
     latest = F.max(F.col("data_ref").try_cast("date"))
-    return bronze.groupBy(*schemas.MESSAGE_COLUMNS).agg(
+    return bronze.groupBy(*schemas.MESSAGE_COLUMNS, *kept).agg(
         F.date_format(latest, "yyyy-MM-dd").alias("data_ref")
     )
 
@@ -91,16 +93,15 @@ def typed_observations(rows: DataFrame) -> DataFrame:
     )
 
 
-def activity(obs: DataFrame, key: Sequence[str] = NAME, latest: Column | None = None) -> DataFrame:
+def activity(obs: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
     """One row per key: its last poll time and whether it is active.
 
     A key is active when it has a row at the greatest poll time overall, which
     is exactly when its own last poll equals that time; so one partial
-    aggregate serves activity, closing rows and status alike. ``latest`` is the
-    greatest poll time where ``obs`` holds only some of the keys.
+    aggregate serves activity, closing rows and status alike.
     """
     last = obs.groupBy(*key).agg(F.max("UsageDate").alias("__last"))
-    latest = last.select(F.max("__last")).scalar() if latest is None else latest
+    latest = last.select(F.max("__last")).scalar()
     return last.withColumn("__active", F.coalesce(F.col("__last") == latest, F.lit(False)))
 
 
@@ -140,13 +141,16 @@ def with_tombstones(obs: DataFrame, summary: DataFrame, key: Sequence[str] = NAM
     return obs.unionByName(tombstones(obsolete_resources(obs, summary, key)))
 
 
+def status_label(active: str) -> Column:
+    """``Ativo`` where the column ``active`` holds, otherwise ``Inativo``."""
+    return F.when(F.col(active), F.lit(schemas.ACTIVE)).otherwise(F.lit(schemas.INACTIVE))
+
+
 def resource_status(df: DataFrame, summary: DataFrame, key: Sequence[str] = NAME) -> DataFrame:
     """``Ativo`` on every row of an active key, otherwise ``Inativo``."""
     flags = summary.select(*key, "__active")
-    return join_null_safe(df, flags, key, "left").withColumn(
-        "StatusRecourse",
-        F.when(F.col("__active"), F.lit(schemas.ACTIVE)).otherwise(F.lit(schemas.INACTIVE)),
-    ).drop("__active")
+    labelled = join_null_safe(df, flags, key, "left").withColumn("StatusRecourse", status_label("__active"))
+    return labelled.drop("__active")
 
 
 def series_order(tie_break: Sequence[str]) -> list[Column]:

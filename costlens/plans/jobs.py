@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import schemas
-from costlens.functions import columns as C
-from costlens.operators import ingest, star
+from costlens.operators import ingest, series, star
 from costlens.operators.keys import join_null_safe
 from costlens.plans import stages
 from costlens.session import checkpoint_dir, cut_lineage
@@ -101,10 +100,11 @@ def update_silver(
     """Bring silver up to date with one ingest date's bronze rows; return how many dates of it were written.
 
     ``messages_path`` keeps the bronze rows taken so far, so bronze itself is
-    not read again. Only the resources that the new rows change are refined
-    anew, and only the dates in which a row changed are written. The new
-    messages are stored last: a run that stopped halfway is done again whole,
-    and one with nothing new writes nothing.
+    not read again. Of the resources that the new rows change, only what comes
+    after the first change is refined anew; earlier rows at most get another
+    status. Only the dates that hold such rows are written. The new messages
+    are stored last: a run that stopped halfway is done again whole, and one
+    with nothing new writes nothing.
     """
     _require_checkpoint(spark, "update_silver")
     taken = files.read_layer(spark, messages_path, schemas.BRONZE, fmt)
@@ -112,25 +112,27 @@ def update_silver(
     if added.isEmpty():
         return 0
     stored = files.read_layer(spark, silver_path, schemas.SILVER, fmt)
-    changed, latest = stages.changed_resources(taken, stored, added)
-    changed = cut_lineage(changed)
-    named = taken.unionByName(added).withColumn("ResourceName", C.resource_name("ResourceId"))
-    messages = join_null_safe(named, changed, ["ResourceName"], "left_semi").drop("ResourceName")
-    fresh = cut_lineage(stages.silver(messages, "all", latest=latest))
-
-    old = join_null_safe(stored, changed, ["ResourceName"], "left_semi")
-    sides = fresh.withColumn("__n", F.lit(1)).unionByName(old.withColumn("__n", F.lit(-1)))
-    differing = sides.groupBy(*schemas.SILVER.names).agg(F.sum("__n").alias("__n")).where("__n != 0")
-    dates = [row.data_ref for row in differing.select("data_ref").distinct().collect()]
-    due = F.col("data_ref").isin([d for d in dates if d is not None])
-    if None in dates:
-        due = F.col("data_ref").isNull() | due
-    rows = cut_lineage(join_null_safe(stored.where(due), changed, ["ResourceName"], "left_anti").unionByName(fresh.where(due)))
-    if rows.select("data_ref").distinct().count() == len(dates):
-        files.replace_dates(rows, silver_path, fmt)
+    changed = stages.changed_resources(taken, added)
+    fresh = stages.silver_since(taken.unionByName(added), stored, changed)
+
+    known = join_null_safe(stored, changed.withColumn("__changed", F.lit(True)), stages.NAME, "left")
+    is_changed = F.col("__changed").isNotNull()
+    status = F.when(is_changed, series.status_label("__active")).otherwise(F.col("StatusRecourse"))
+    replaced = is_changed & stages.is_replaced()
+    kept = known.where(~replaced).withColumn("StatusRecourse", status).select(*schemas.SILVER.names)
+    seen = known.select("data_ref", (replaced | (status != F.col("StatusRecourse"))).alias("due"), (~replaced).alias("stays"))
+    made = fresh.select("data_ref", F.lit(True).alias("due"), F.lit(True).alias("stays"))
+    by_date = seen.unionByName(made).groupBy("data_ref").agg(F.max("due").alias("due"), F.max("stays").alias("stays")).collect()
+
+    dates = [row.data_ref for row in by_date if row.due]
+    if all(row.stays for row in by_date):
+        due = F.col("data_ref").isin([d for d in dates if d is not None])
+        if None in dates:
+            due = F.col("data_ref").isNull() | due
+        # The old files of a date are there until all new ones are written.
+        files.replace_dates(files.gathered(kept.where(due).unionByName(fresh.where(due)), files.PARTITION), silver_path, fmt)
     else:  # a date has lost its last row, which only writing the whole table takes out
-        others = join_null_safe(stored, changed, ["ResourceName"], "left_anti")
-        files.overwrite_layer(cut_lineage(others.unionByName(fresh)), silver_path, fmt)
+        files.overwrite_layer(cut_lineage(kept.unionByName(fresh)), silver_path, fmt)
     files.append_layer(added, messages_path, fmt)
     return len(dates)
 

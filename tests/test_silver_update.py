@@ -52,3 +52,14 @@ def test_stored_bronze_in_a_few_steps_equals_a_rebuild(spark, scratch_dir):
     for _, taken in run_by_date(spark, rows, dates, scratch_dir):
         pass
     assert not diff_rows(stored(spark, scratch_dir), stages.silver(taken, "all").collect())
+
+
+def test_rows_before_the_first_change_are_not_refined_again(spark):
+    taken = bronze(spark, [message(float(h), f"2025-07-11T{h:02}:05", name, "g", "2025-07-11") for h in range(1, 20) for name in "ab"])
+    new = bronze(spark, [message(38.0, "2025-07-12T01:05", "a", "g", "2025-07-12")])
+    changed = stages.changed_resources(taken, new)
+    rows = stages.silver_since(taken.unionByName(new), stages.silver(taken, "all"), changed).collect()
+    # Of each resource its last known row, then a's new row, and the row that closes b.
+    assert sorted((r.ResourceName, r.StatusRecourse, r.PreTaxCost, r.Pct_Change) for r in rows) == [
+        ("a", "Ativo", 19.0, 5.56), ("a", "Ativo", 38.0, 100.0), ("b", "Inativo", 0.0, -100.0), ("b", "Inativo", 19.0, 5.56),
+    ]
