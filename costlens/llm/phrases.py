@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.storage import checkpointed
+from costlens.llm.storage import checkpointed, shuffles_removed
 
 MIN_COUNT = 10
 TOP = 2000
@@ -150,9 +150,11 @@ def _bitmap(hashes: DataFrame) -> Broadcast:
         columns = {"k": pa.array(slices, pa.int32()), "bits": pa.array([s.tobytes() for s in slices.values()], pa.binary())}
         yield pa.RecordBatch.from_pydict(columns)
 
-    dealt = hashes.repartition(F.shiftright("h", _HASH_BITS - _BITMAP_BITS + _SLICE_BITS))
+    with shuffles_removed(hashes.sparkSession):
+        dealt = hashes.repartition(F.shiftright("h", _HASH_BITS - _BITMAP_BITS + _SLICE_BITS))
+        slices = dealt.mapInArrow(fill, "k int, bits binary").collect()  # at most 2 ** 7
     whole = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8)
-    for k, bits in dealt.mapInArrow(fill, "k int, bits binary").collect():  # at most 2 ** 7 slices
+    for k, bits in slices:
         whole[k << within : (k + 1) << within] |= np.frombuffer(bits, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(whole)
 

@@ -155,6 +155,20 @@ def test_collocations_equal_a_plain_version(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_mining_leaves_no_shuffle_files(spark):
+    docs = spark.createDataFrame([(f"new york {i} city hall", "en") for i in range(50)], "text string, lang string")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        names = [files.apply(i).getName() for i in range(files.size())]
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffled()
+    phrases._bitmap(phrases._frequent(phrases._mine(docs, 100), 10)).unpersist()
+    assert not shuffled() - before
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 9_999_999_999, 12_345_678_901, 98_765_432_109
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(phrases.cut_score("a", "l", "r")).first()
