@@ -30,8 +30,16 @@ def decode_object(text: Column) -> dict[str, Column]:
     of the text, has to follow right after it. Where an object repeats a key,
     the last value counts (in sessions set up by :mod:`costlens.session`).
     """
+    return _message_fields(*_parse(text))
+
+
+def _parse(text: Column) -> tuple[Column, Column]:
+    """The parsed list of JSON text and its checksum, and that checksum again."""
     mark = F.crc32(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))), mark
+
+
+def _message_fields(listed: Column, mark: Column) -> dict[str, Column]:
     v = F.try_variant_get(listed, "$[0]", "variant")
     ends = F.try_variant_get(listed, "$[1]", "long") == mark
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & ends, F.lit(False))
@@ -55,16 +63,22 @@ def utf8_text(binary: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def with_fields(rows: DataFrame, text: Column, *keep: str, valid: str = "valid") -> DataFrame:
-    """The ``keep`` columns, ``valid`` and the five fields of JSON ``text``, parsed once per row.
+def _worked_out(rows: DataFrame, keep: tuple[str, ...], columns: dict[str, Column]) -> DataFrame:
+    """The ``keep`` columns and ``columns``, each computed once per row.
 
-    The fields pass through a list of one item. Without it, a later condition
-    on them would be moved before this step and parse the text again for every field it names.
+    They pass through a list of one item. Without it, later steps would
+    put the expressions in place of the columns and compute them at every use.
     """
-    fields = decode_object(text)
-    message = F.struct(fields["valid"].alias(valid), *[fields[c].alias(c) for c in schemas.MESSAGE_COLUMNS])
-    parsed = rows.select(*keep, message.alias("__message"))
-    return parsed.select(*keep, F.explode(F.array("__message")).alias("__message")).select(*keep, "__message.*")
+    made = rows.select(*keep, F.struct(*[column.alias(name) for name, column in columns.items()]).alias("__made"))
+    return made.select(*keep, F.explode(F.array("__made")).alias("__made")).select(*keep, "__made.*")
+
+
+def with_fields(rows: DataFrame, text: Column, *keep: str, valid: str = "valid") -> DataFrame:
+    """The ``keep`` columns, ``valid`` and the five fields of JSON ``text``, parsed once per row."""
+    listed, mark = _parse(text)
+    parsed = _worked_out(rows, keep, {"__listed": listed, "__mark": mark})
+    fields = _message_fields(F.col("__listed"), F.col("__mark"))
+    return _worked_out(parsed, keep, {valid: fields["valid"]} | {c: fields[c] for c in schemas.MESSAGE_COLUMNS})
 
 
 def decode_topic(records: DataFrame, *keep: str) -> DataFrame:

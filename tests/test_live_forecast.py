@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from costlens.sources.messages import decode_topic
 from costlens.streaming import outlook, topic
 from tests.compare import diff_rows, parsing_filters
 
@@ -72,3 +73,9 @@ def test_a_repeated_batch_and_an_empty_one_change_nothing(spark, scratch_dir):
 def test_points_are_chosen_without_parsing_messages_again(spark):
     rows = spark.createDataFrame([(None, v.encode(), "t", 0, i, None) for i, v in enumerate(VALUES)], topic.TOPIC_RECORD)
     assert not parsing_filters(outlook.last_sent(rows))
+
+
+def test_messages_are_parsed_at_one_place_of_the_plan(spark):
+    rows = spark.createDataFrame([], topic.TOPIC_RECORD)
+    plan = decode_topic(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("parsejson") == 1
